@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.panel import clean_panel, fill_grid
+from shelfcast.functions.dates import is_weekday
+from shelfcast.operators.panel import DATE, clean_panel, fill_grid
 from shelfcast.sources.tables import read_table
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -22,9 +23,18 @@ def panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_panel(object_weeks(spark, base_dir))
 
 
+def panel_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of the panel's Monday rows, straight from the scan.
+
+    Date bounds and distinct dates do not depend on de-duplication, so they
+    are taken from here without waiting for the panel's shuffle.
+    """
+    return object_weeks(spark, base_dir).where(is_weekday(DATE, 0)).select(DATE)
+
+
 def grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned panel filled to a gap-free weekly grid per series."""
-    return fill_grid(panel(spark, base_dir))
+    return fill_grid(panel(spark, base_dir), bounds_from=panel_dates(spark, base_dir))
 
 
 def reference_sql(name: str) -> str:

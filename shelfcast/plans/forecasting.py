@@ -11,7 +11,7 @@ from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, tot
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
                                         quantile_cutoff, quantile_cutoff_day)
-from shelfcast.plans.common import panel
+from shelfcast.plans.common import panel, panel_dates
 
 HORIZON = 13
 METRICS = ["MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias"]
@@ -20,7 +20,7 @@ KEYS = list(SERIES_KEYS)
 
 def _single_model(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     p = panel(spark, base_dir)
-    origin = date_bound(p, DATE, "max")
+    origin = date_bound(panel_dates(spark, base_dir), DATE, "max")
     fc = baseline_forecasts(p, KEYS, DATE, TARGET, HORIZON, origin=origin, models=[model])
     return fc.select(*KEYS, "step", DATE, "prediction")
 
@@ -48,18 +48,21 @@ def forecast_ses(spark: SparkSession, base_dir: str) -> DataFrame:
 def baseline_forecast_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four baselines for every series, 13 weeks ahead, in one dated long table."""
     p = panel(spark, base_dir)
-    origin = date_bound(p, DATE, "max")
+    origin = date_bound(panel_dates(spark, base_dir), DATE, "max")
     return baseline_forecasts(p, KEYS, DATE, TARGET, HORIZON, origin=origin)
 
 
-def holdout_forecasts(p: DataFrame, test_weeks: int, keys=KEYS) -> tuple[DataFrame, DataFrame]:
+def holdout_forecasts(p: DataFrame, test_weeks: int, keys=KEYS,
+                      dates: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Baseline forecasts for the latest ``test_weeks`` dates, paired with the test rows.
 
     Returns ``(pairs, test)``: pairs carry keys, date, model_name, actual and
     prediction (inner-joined on series and date); ``test`` is the test rows.
+    ``dates`` may give the panel's dates more cheaply than ``p`` itself.
     """
-    test_start = latest_dates_start(p, test_weeks, DATE)
-    cutoff = last_date_before(p, test_start, DATE)
+    dates = p if dates is None else dates
+    test_start = latest_dates_start(dates, test_weeks, DATE)
+    cutoff = last_date_before(dates, test_start, DATE)
     train = p.where(F.col(DATE) <= cutoff)
     test = p.where(F.col(DATE) >= test_start)
     fc = baseline_forecasts(train, keys, DATE, TARGET, test_weeks, origin=cutoff)
@@ -69,14 +72,14 @@ def holdout_forecasts(p: DataFrame, test_weeks: int, keys=KEYS) -> tuple[DataFra
 
 def baseline_holdout_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold out the 12 latest weeks and rank the four baselines by accuracy on them."""
-    pairs, _ = holdout_forecasts(panel(spark, base_dir), 12)
+    pairs, _ = holdout_forecasts(panel(spark, base_dir), 12, dates=panel_dates(spark, base_dir))
     scores = score(pairs, ["model_name"])
     return scores.select("model_name", *METRICS).orderBy(F.col("MAE").asc_nulls_last(), "model_name")
 
 
 def best_baseline_by_retailer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which baseline best forecasts each retailer's last 13 weeks, ranked per retailer."""
-    pairs, _ = holdout_forecasts(panel(spark, base_dir), 13)
+    pairs, _ = holdout_forecasts(panel(spark, base_dir), 13, dates=panel_dates(spark, base_dir))
     scores = score(pairs, ["retailer_id", "model_name"])
     ranked = rank_by(scores, "MAE", ["retailer_id"], ["model_name"])
     return ranked.select("retailer_id", "model_name", F.col("rank").cast("int"), *METRICS)
@@ -84,7 +87,7 @@ def best_baseline_by_retailer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def baseline_accuracy_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the four baselines on the 12-week holdout per product category."""
-    pairs, _ = holdout_forecasts(panel(spark, base_dir), 12)
+    pairs, _ = holdout_forecasts(panel(spark, base_dir), 12, dates=panel_dates(spark, base_dir))
     scores = score(pairs.where(F.col("category").isNotNull()), ["model_name", "category"])
     return scores.select("model_name", "category", *METRICS)
 
@@ -118,7 +121,7 @@ def quantile_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and test parts of the panel, the test part being the 12 latest weeks."""
     p = panel(spark, base_dir)
-    test_start = latest_dates_start(p, 12, DATE)
+    test_start = latest_dates_start(panel_dates(spark, base_dir), 12, DATE)
     labelled = p.withColumn("split", F.when(F.col(DATE) >= test_start, "test").otherwise("train"))
     return labelled.groupBy("split").agg(
         F.count("*").alias("n_rows"), F.min(DATE).alias("first_date"),
@@ -128,11 +131,11 @@ def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backtest_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four rolling-origin folds: 13-week test windows after at least 52 weeks of history."""
-    return folds_of(panel(spark, base_dir), HORIZON, 4, 52, DATE)
+    return folds_of(panel_dates(spark, base_dir), HORIZON, 4, 52, DATE)
 
 
 def backtest_pairs(p: DataFrame, horizon: int = HORIZON, n_splits: int = 4,
-                   min_train: int = 52, keys=KEYS) -> DataFrame:
+                   min_train: int = 52, keys=KEYS, dates: DataFrame | None = None) -> DataFrame:
     """Baseline forecasts of every fold paired with the fold's test rows.
 
     The fold table has ``n_splits`` rows, so it is broadcast: each panel row
@@ -141,10 +144,11 @@ def backtest_pairs(p: DataFrame, horizon: int = HORIZON, n_splits: int = 4,
     instead of a loop. Step ``h`` is the h-th test date; a missing actual
     counts as 0.
     """
-    folds = F.broadcast(folds_of(p, horizon, n_splits, min_train, DATE))
+    dates = p if dates is None else dates
+    folds = F.broadcast(folds_of(dates, horizon, n_splits, min_train, DATE))
     train = p.join(folds, p[DATE] <= folds["train_end"]).select(p["*"], "fold", "train_end")
     fc = baseline_forecasts(train, [*keys, "fold", "train_end"], DATE, TARGET, horizon)
-    numbered = F.broadcast(numbered_dates(p, DATE))
+    numbered = F.broadcast(numbered_dates(dates, DATE))
     test = (p.join(numbered, on=DATE)
             .join(folds, (F.col("date_number") > folds["n_train_dates"])
                   & (F.col("date_number") <= folds["n_train_dates"] + horizon))
@@ -156,7 +160,7 @@ def backtest_pairs(p: DataFrame, horizon: int = HORIZON, n_splits: int = 4,
 
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the four baselines on four expanding-window folds, per model and fold."""
-    pairs = backtest_pairs(panel(spark, base_dir))
+    pairs = backtest_pairs(panel(spark, base_dir), dates=panel_dates(spark, base_dir))
     scores = score(pairs, ["model_name", "fold", "train_end"], with_count="n_test")
     return scores.select("model_name", F.col("fold").cast("int"), "train_end", "n_test", *METRICS)
 
