@@ -19,7 +19,7 @@ def parse_int_date(raw) -> Column:
     """
     text = as_col(raw).cast("decimal(38,0)").cast("string")
     return F.when(text.rlike("^[0-9]{8}$"),
-                  F.try_to_date(text, F.lit("yyyyMMdd")))
+                  F.try_to_date(text, "yyyyMMdd"))
 
 
 def week_start(d, weekday: int = 0) -> Column:

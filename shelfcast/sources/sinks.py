@@ -35,7 +35,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
     "encoding": "UTF-8",
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
