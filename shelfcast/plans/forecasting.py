@@ -11,7 +11,10 @@ from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, tot
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
                                         quantile_cutoff, quantile_cutoff_day)
+from shelfcast.functions.dates import week_start
+from shelfcast.operators.pos import weekly_item_sales
 from shelfcast.plans.common import panel, panel_dates
+from shelfcast.sources.tables import read_table
 
 HORIZON = 13
 METRICS = ["MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias"]
@@ -166,3 +169,33 @@ def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+
+
+def _weekly_feed_forecast(weekly: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Baselines 13 weeks past the latest week of a weekly feed roll-up."""
+    origin = date_bound(weekly, "week", "max")
+    fc = baseline_forecasts(weekly, keys, "week", value, HORIZON, origin=origin)
+    return fc.withColumnRenamed("week", DATE).select(*keys, "model_name", "step", DATE, "prediction")
+
+
+def category_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly category units over all stores of the category feed, 13 weeks ahead, four baselines."""
+    rows = read_table(spark, base_dir, "store_category_days").where(F.col("DATE").isNotNull())
+    weekly = rows.groupBy(F.col("CATEGORY").alias("category"), week_start("DATE", 0).alias("week")) \
+        .agg(F.sum("CAT_QTY_SOLD").cast("double").alias("units"))
+    return _weekly_feed_forecast(weekly, ["category"], "units")
+
+
+def regional_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly units per state of the store-item feed, 13 weeks ahead, four baselines."""
+    rows = read_table(spark, base_dir, "store_item_days").where(F.col("DATE").isNotNull())
+    weekly = rows.groupBy(F.col("STATE").alias("state"), week_start("DATE", 0).alias("week")) \
+        .agg(F.sum("QTY_SOLD").cast("double").alias("units"))
+    return _weekly_feed_forecast(weekly, ["state"], "units")
+
+
+def pos_item_baseline_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly units of every store and UPC of the POS feed, 13 weeks ahead, four baselines."""
+    weekly = weekly_item_sales(read_table(spark, base_dir, "pos_lines")) \
+        .withColumn("units", F.col("qty").cast("double"))
+    return _weekly_feed_forecast(weekly, ["store", "upc"], "units")
