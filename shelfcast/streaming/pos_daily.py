@@ -106,5 +106,6 @@ def result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose transaction date is not a valid day."""
-    return spark.read.schema(POS_LINES).parquet(_paths(root)["quarantine"])
+    """Lines whose transaction date is not a valid day, each delivered line once."""
+    return spark.read.schema(POS_LINES).parquet(_paths(root)["quarantine"]) \
+        .dropDuplicates(list(LINE_ID))
