@@ -38,7 +38,7 @@ fc AS (
   SELECT fc.model_name, t.retailer_id, t.category, t.units_sold AS a0, fc.prediction AS p0
   FROM fc, origin JOIN panel t ON t.retailer_id = fc.k1 AND t.object_id = fc.k2 AND t.date = CAST(origin.c + 7 * fc.step AS DATE)
   WHERE t.date IN (SELECT date FROM test_dates)),
-valid AS (SELECT *, CASE WHEN a0 IS NOT NULL AND p0 IS NOT NULL AND NOT isnan(a0) AND NOT isnan(p0) THEN a0 END AS a, CASE WHEN a0 IS NOT NULL AND p0 IS NOT NULL AND NOT isnan(a0) AND NOT isnan(p0) THEN p0 END AS p FROM pairs)
+valid AS (SELECT *, CASE WHEN a0 IS NOT NULL AND p0 IS NOT NULL AND (isfinite(a0) OR isinf(a0)) AND (isfinite(p0) OR isinf(p0)) THEN a0 END AS a, CASE WHEN a0 IS NOT NULL AND p0 IS NOT NULL AND (isfinite(a0) OR isinf(a0)) AND (isfinite(p0) OR isinf(p0)) THEN p0 END AS p FROM pairs)
 SELECT model_name, category, avg(abs(a - p)) AS MAE, sqrt(avg((a - p) * (a - p))) AS RMSE,
   100 * avg(CASE WHEN abs(a) > 1e-6 THEN abs(a - p) / abs(a) END) AS MAPE,
   100 * avg(abs(a - p) / ((abs(a) + abs(p)) / 2 + 1e-6)) AS sMAPE,

@@ -43,8 +43,8 @@ test AS (SELECT pd.retailer_id AS k1, {'o': pd.object_id, 'f': fd.fold} AS k2, f
                 CAST(pd.i - fd.k AS INTEGER) AS step, coalesce(pd.units_sold, 0) AS a0
          FROM pd JOIN fd ON pd.i > fd.k AND pd.i <= fd.k + 13),
 valid AS (SELECT fc.model_name, test.fold, test.train_end,
-                 CASE WHEN NOT isnan(fc.prediction) THEN a0 END AS a,
-                 CASE WHEN NOT isnan(fc.prediction) THEN fc.prediction END AS p
+                 CASE WHEN (isfinite(fc.prediction) OR isinf(fc.prediction)) THEN a0 END AS a,
+                 CASE WHEN (isfinite(fc.prediction) OR isinf(fc.prediction)) THEN fc.prediction END AS p
           FROM fc JOIN test ON fc.k1 = test.k1 AND fc.k2 = test.k2 AND fc.step = test.step)
 SELECT model_name, fold, train_end, count(p) AS n_test, avg(abs(a - p)) AS MAE, sqrt(avg((a - p) * (a - p))) AS RMSE,
   100 * avg(CASE WHEN abs(a) > 1e-6 THEN abs(a - p) / abs(a) END) AS MAPE,

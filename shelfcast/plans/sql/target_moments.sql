@@ -1,5 +1,5 @@
 -- Mean, median, skewness and excess kurtosis of units sold.
-WITH v AS (SELECT units_sold AS y FROM object_weeks WHERE units_sold IS NOT NULL AND NOT isnan(units_sold)),
+WITH v AS (SELECT units_sold AS y FROM object_weeks WHERE units_sold IS NOT NULL AND (isfinite(units_sold) OR isinf(units_sold))),
 s AS (SELECT count(*) AS n, avg(y) AS mean, median(y) AS median FROM v),
 c AS (SELECT avg(power(y - mean, 2)) AS m2, avg(power(y - mean, 3)) AS m3, avg(power(y - mean, 4)) AS m4 FROM v, s)
 SELECT n, mean, median,
