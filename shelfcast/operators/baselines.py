@@ -79,7 +79,10 @@ def forecast_steps(fitted: DataFrame, keys: Sequence[str], horizon, season_lengt
     )
     if wide:
         return wide_df.select(*keys, "step", *models)
-    return wide_df.unpivot([*keys, "step"], list(models), "model_name", "prediction")
+    # a generator keeps the series partitioning (an unpivot would drop it)
+    pairs = F.array(*[F.struct(F.lit(m).alias("model_name"), F.col(m).alias("prediction"))
+                      for m in models])
+    return wide_df.select(*keys, "step", F.inline(pairs))
 
 
 def baseline_forecasts(history: DataFrame, keys: Sequence[str], date: str, target: str,

@@ -45,23 +45,24 @@ def unified_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 def weekly_panel(unified: DataFrame) -> DataFrame:
     """Gap-free weekly panel per (retailer, store, product, category) series.
 
-    Daily rows are summed per series and Monday-labelled week first (partial
-    aggregation before the shuffle); each series then gets every Monday
-    between the earliest and latest week over all feeds, generated per
-    series rather than by a cross join, and the sums are joined back on the
-    series keys. Missing keys are ordinary values.
+    Daily rows are summed per series and Monday-labelled week (partial
+    aggregation before the shuffle). Each series then gathers its weekly
+    sums into a map keyed by week, which holds at most one entry per week of
+    the calendar span, and expands to every Monday between the earliest and
+    latest week over all feeds with a lookup. The grid, the largest table
+    here, is generated after the last shuffle and needs no join. Missing keys
+    are ordinary values.
     """
     rows = unified.where(F.col("date").isNotNull()).withColumn("week", monday_of("date", 0))
     weekly = rows.groupBy(*SERIES, "week").agg(F.sum("qty_sold").alias("qty_sold"),
                                                 F.sum("net_sales").alias("net_sales"))
     lo, hi = date_bound(rows, "week", "min"), date_bound(rows, "week", "max")
-    grid = weekly.select(*SERIES).distinct().select(
-        *SERIES, F.explode(weekly_sequence(lo, hi)).alias("week"))
-    g, w = grid.alias("g"), weekly.alias("w")
-    cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"w.{k}")) for k in SERIES] + \
-        [F.col("g.week") == F.col("w.week")]
-    return g.join(w, cond, "left").select(*[F.col(f"g.{k}") for k in SERIES], F.col("g.week"),
-                                          F.col("w.qty_sold"), F.col("w.net_sales"))
+    per_series = weekly.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(
+        F.struct("week", F.struct("qty_sold", "net_sales")))).alias("_weeks"))
+    grid = per_series.select(*SERIES, "_weeks", F.explode(weekly_sequence(lo, hi)).alias("week"))
+    found = F.try_element_at(F.col("_weeks"), F.col("week"))
+    return grid.select(*SERIES, "week", found["qty_sold"].alias("qty_sold"),
+                       found["net_sales"].alias("net_sales"))
 
 
 def weekly_sales_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Joins on (series keys, date) may reuse a partitioning by the series keys alone: a
+    # series holds at most one row per week, so such partitions cannot be skewed.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
