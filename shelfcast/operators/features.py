@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_index
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound
+from shelfcast.session import materialize
 
 EPS = 1e-6
 WEEKLY_LAGS = (1, 2, 4, 8, 12, 26, 52)
@@ -156,15 +157,20 @@ def build_features(grid: DataFrame, target: str = TARGET, keys: Sequence[str] =
                    windows: Sequence[int] = ROLLING_WINDOWS,
                    include_comparative: bool = True,
                    include_hierarchical: bool = True) -> DataFrame:
-    """The full feature table of a gap-filled panel, as one lazy plan.
+    """The full feature table of a gap-filled panel.
 
     Calendar fields, lags, rolling statistics and growth rates per series;
     then the share of the retailer's weekly total and the object z-score
     (both use the current week's target, so they are descriptive); then the
-    mean previous-week value per date and hierarchy level.
+    mean previous-week value per date and hierarchy level. The per-series
+    table is materialized once (see :func:`shelfcast.session.materialize`)
+    because every group aggregate is derived from it.
     """
     out = add_calendar(grid, date)
     out = add_series_features(out, target, keys, date, lags, windows)
+    if include_comparative or include_hierarchical:
+        # the group aggregates below all read the per-series table: compute it once
+        out = materialize(out)
     if include_comparative:
         out = add_share_of_group(out, target)
         out = add_group_zscore(out, target)

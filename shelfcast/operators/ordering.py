@@ -12,7 +12,7 @@ distributed steps:
 3. add each partition's offset, from a table with one row per partition.
 
 The sorted table is materialized once (a reliable checkpoint when the session
-names a shared ``spark.checkpoint.dir``, otherwise a cache) so that the
+names a shared ``spark.checkpoint.dir``, otherwise persisted) so that the
 partition totals and the rows come from the same partitioning.
 
 Exact quantiles first count rows per (group, value), so repeated values,
@@ -29,14 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.util import as_col
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df.cache()
+from shelfcast.session import materialize
 
 
 def running_positions(df: DataFrame, order: Sequence[Column], weight: str | None = None,
@@ -66,7 +59,7 @@ def running_positions(df: DataFrame, order: Sequence[Column], weight: str | None
             pdf = pdf.assign(_pid=pid, _cum=cum.astype("int64"))
             yield pdf
 
-    stamped = _materialize(ranged.mapInPandas(per_partition, schema))
+    stamped = materialize(ranged.mapInPandas(per_partition, schema))
     part_totals = stamped.groupBy("_pid").agg(F.sum("_w").alias("_part_total"))
     # one row per partition: bounded by the partition count, not by the data
     offsets = part_totals.select(

@@ -75,3 +75,22 @@ def anomalous_weeks(spark: SparkSession, base_dir: str, threshold: float = 3.0)
     z = (F.col(TARGET) - F.col("_m")) / (F.col("_s") + 1e-6)
     scored = p.where(F.col(TARGET).isNotNull()).join(stats, "object_id").withColumn("z", z)
     return scored.where(F.abs("z") > threshold).select(*KEYS, DATE, TARGET, "z")
+
+
+def promo_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean weekly units in promotion weeks against other weeks, per series.
+
+    Over the series' weeks with a units value: ``promo_weeks`` and
+    ``base_weeks`` count promotion and other weeks, ``promo_mean`` and
+    ``base_mean`` average their units, and ``lift = promo_mean / base_mean - 1``
+    (NULL without both kinds of week or when ``base_mean`` is 0). One row per
+    series with at least one value.
+    """
+    p = panel(spark, base_dir).where(F.col(TARGET).isNotNull())
+    promo = F.col("promo_flag") == 1
+    s = p.groupBy(*KEYS).agg(
+        F.count_if(promo).alias("promo_weeks"), F.count_if(~promo).alias("base_weeks"),
+        F.avg(F.when(promo, F.col(TARGET))).alias("promo_mean"),
+        F.avg(F.when(~promo, F.col(TARGET))).alias("base_mean"))
+    lift = F.when(F.col("base_mean") != 0, F.col("promo_mean") / F.col("base_mean") - 1)
+    return s.withColumn("lift", lift)

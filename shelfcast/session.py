@@ -64,6 +64,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df):
+    """Compute ``df`` once for several later uses.
+
+    With a shared ``spark.checkpoint.dir`` this is a reliable checkpoint that
+    also cuts the lineage; without one (a local session) the rows are
+    persisted, and lost blocks are recomputed from the lineage.
+    """
+    if enable_checkpoints(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def enable_checkpoints(spark: SparkSession) -> bool:
     """Point the SparkContext at the shared checkpoint folder when one is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
