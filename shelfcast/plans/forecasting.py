@@ -199,3 +199,46 @@ def pos_item_baseline_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     weekly = weekly_item_sales(read_table(spark, base_dir, "pos_lines")) \
         .withColumn("units", F.col("qty").cast("double"))
     return _weekly_feed_forecast(weekly, ["store", "upc"], "units")
+
+
+def custom_backtest_pairs(p: DataFrame, make_model, model_name: str, horizon: int = HORIZON,
+                          n_splits: int = 4, min_train: int = 52, keys=KEYS,
+                          dates: DataFrame | None = None) -> DataFrame:
+    """A user-written per-series model in the rolling-origin folds, paired with the test rows.
+
+    As with the baselines, each panel row is copied into the folds whose
+    training range contains it and the fold becomes part of the series key,
+    so one grouped pandas call per series and fold fits every fold at once.
+    """
+    from shelfcast.operators.custom import series_forecasts
+    dates = p if dates is None else dates
+    folds = F.broadcast(folds_of(dates, horizon, n_splits, min_train, DATE))
+    train = p.join(folds, p[DATE] <= folds["train_end"]).select(p["*"], "fold", "train_end")
+    fc = series_forecasts(train, [*keys, "fold", "train_end"], DATE, TARGET, horizon,
+                          make_model, model_name)
+    numbered = F.broadcast(numbered_dates(dates, DATE))
+    test = (p.join(numbered, on=DATE)
+            .join(folds, (F.col("date_number") > folds["n_train_dates"])
+                  & (F.col("date_number") <= folds["n_train_dates"] + horizon))
+            .select(*keys, DATE, "fold", "train_end",
+                    (F.col("date_number") - F.col("n_train_dates")).cast("int").alias("step"),
+                    F.coalesce(F.col(TARGET), F.lit(0.0)).alias("actual")))
+    return fc.join(test, on=[*keys, "fold", "train_end", "step"], how="inner")
+
+
+def custom_forecaster(spark: SparkSession, base_dir: str, make_model=None,
+                      model_name: str = "drift") -> DataFrame:
+    """Backtest a user-written per-series model beside the four baselines, per model and fold.
+
+    ``make_model`` returns a fresh object with ``fit(values)`` and
+    ``predict(horizon)``; the default is a drift model (last value plus the
+    average weekly change).
+    """
+    from shelfcast.operators.custom import DriftForecaster
+    make_model = make_model or DriftForecaster
+    p = panel(spark, base_dir)
+    dates = panel_dates(spark, base_dir)
+    custom = custom_backtest_pairs(p, make_model, model_name, dates=dates)
+    pairs = custom.unionByName(backtest_pairs(p, dates=dates).select(*custom.columns))
+    scores = score(pairs, ["model_name", "fold", "train_end"], with_count="n_test")
+    return scores.select("model_name", F.col("fold").cast("int"), "train_end", "n_test", *METRICS)
