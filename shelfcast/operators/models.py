@@ -18,6 +18,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ordering import running_positions
+
 CATEGORICAL = ("retailer_id", "object_id", "category", "brand", "region")
 
 # Boosting defaults: 300 trees of depth 6, learning rate 0.05, 0.8 row and
@@ -33,14 +35,18 @@ def _text(c: str):
 def label_codes(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
     """One row per column and distinct value: the value's 0-based position in text order.
 
-    NULL counts as the text 'None'. The window is partitioned by column name
-    and runs over distinct values only.
+    NULL counts as the text 'None'. Positions come from the distributed
+    ordering operator over (column, value), less each column's first
+    position, so no task has to sort a whole column's distinct values.
     """
     values = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), _text(c).alias("value")) for c in cols
     ])).alias("_cv")).select("_cv.column", "_cv.value").distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return values.withColumn("code", (F.dense_rank().over(w) - 1).cast("int"))
+    pos = running_positions(values, [F.col("column"), F.col("value")], None, "_pos")
+    # one row per column
+    first = pos.groupBy("column").agg(F.min("_pos").alias("_first"))
+    out = pos.join(F.broadcast(first), "column")
+    return out.select("column", "value", (F.col("_pos") - F.col("_first")).cast("int").alias("code"))
 
 
 def coded_name(c: str) -> str:

@@ -176,8 +176,10 @@ def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
                         params: dict | None = None, name: str | None = None) -> DataFrame:
     """The pooled forecast with a caller-chosen Spark ML regressor (default: a random forest)."""
     if regressor is None:
+        # all trees of a forest grow together; maxMemoryInMB bounds the split
+        # statistics each task holds per pass, so memory does not grow with the tree count
         regressor = RandomForestRegressor(numTrees=300, maxDepth=6, subsamplingRate=0.8,
-                                          featureSubsetStrategy="0.8", seed=42)
+                                          featureSubsetStrategy="0.8", seed=42, maxMemoryInMB=64)
         name = name or "random_forest"
     name = name or type(regressor).__name__
     res = gbt_quantile_split(spark, base_dir, regressor, params, name)
