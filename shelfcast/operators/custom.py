@@ -3,7 +3,7 @@
 Two shapes of model are supported:
 
 * a per-series model with ``fit(values)`` and ``predict(horizon)`` over the
-  series' non-missing values in date order (the same contract as the
+  series' non-missing values in date order (the same interface as the
   built-in baselines). It runs in ``groupBy(keys).applyInPandas``: Spark
   shuffles each series to one task and passes its history as a pandas frame,
   so user code sees one series at a time and every series is forecast in

@@ -37,13 +37,13 @@ def grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return fill_grid(panel(spark, base_dir), bounds_from=panel_dates(spark, base_dir))
 
 
-def reference_sql(name: str) -> str:
+def result_statement(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns, used to test the job."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def available_sql() -> list[str]:
+def available_statements() -> list[str]:
     """Names of the jobs that have a SQL statement of their result."""
     if not os.path.isdir(SQL_DIR):
         return []
