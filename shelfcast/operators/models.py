@@ -9,6 +9,7 @@ are zero-filled, and predictions are clipped at zero. Training is a Spark ML
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,7 +114,7 @@ def fit_pooled(train: DataFrame, numeric: Sequence[str], label: str,
     prepared = _with_text_keys(_zero_filled(train, numeric), categorical) \
         .withColumn("_label", F.coalesce(F.col(label).cast("double"), F.lit(0.0)))
     # the feature plan (windows, joins) is evaluated once, not on every pass of the fit
-    prepared = prepared.persist()
+    prepared = _sized(prepared.persist(), len(features) + 1)
     try:
         model = Pipeline(stages=stages).fit(prepared)
     finally:
@@ -121,6 +122,24 @@ def fit_pooled(train: DataFrame, numeric: Sequence[str], label: str,
     return PooledModel(model=model, features=features, name=name)
 
 
+def _sized(cached: DataFrame, width: int, target_bytes: int = 64 << 20) -> DataFrame:
+    """Fewer partitions for a small training set, never more.
+
+    Tree training runs several Spark jobs per tree over every partition, so
+    a small input split into many partitions pays task overhead on each of
+    them. The row count of the cached input sizes it at about one partition
+    per ``target_bytes`` of feature values.
+    """
+    rows = cached.count()
+    wanted = max(1, math.ceil(rows * width * 8 / target_bytes))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    compact = cached.coalesce(wanted).persist()
+    compact.count()
+    cached.unpersist()
+    return compact
+
+
 def _with_text_keys(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     for c in categorical:
         df = df.withColumn(f"_{c}_text", _text(c))

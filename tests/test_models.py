@@ -15,12 +15,13 @@ FEW_TREES = {"maxIter": 15}
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    # made-up seasonal series: units follow the week of the year, so lags predict them
+    # made-up series that alternate week to week: the last value is always 20 off,
+    # while the value two weeks back predicts exactly, so a model can learn to beat it
     data = []
     for s in range(6):
         for w in range(160):
             d = dt.date(2021, 1, 4) + dt.timedelta(days=7 * w)
-            y = float(20 + 10 * s + 15 * ((w % 52) // 13) + (w % 3))
+            y = float(20 + 10 * s + 20 * (w % 2))
             data.append(("r", f"o{s}", f"c{s % 2}", "b", "x", d, None if w % 29 == 5 else y))
     df = spark.createDataFrame(data, "retailer_id string, object_id string, category string, "
                                      "brand string, region string, date date, units_sold double")
