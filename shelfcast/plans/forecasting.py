@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.baselines import BASELINE_MODELS, baseline_forecasts
-from shelfcast.operators.evaluation import leaderboard, rank_by, score
+from shelfcast.operators.baselines import baseline_forecasts
+from shelfcast.operators.custom import DriftForecaster, series_forecasts
+from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, total_series
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
@@ -210,7 +211,6 @@ def custom_backtest_pairs(p: DataFrame, make_model, model_name: str, horizon: in
     training range contains it and the fold becomes part of the series key,
     so one grouped pandas call per series and fold fits every fold at once.
     """
-    from shelfcast.operators.custom import series_forecasts
     dates = p if dates is None else dates
     folds = F.broadcast(folds_of(dates, horizon, n_splits, min_train, DATE))
     train = p.join(folds, p[DATE] <= folds["train_end"]).select(p["*"], "fold", "train_end")
@@ -234,7 +234,6 @@ def custom_forecaster(spark: SparkSession, base_dir: str, make_model=None,
     ``predict(horizon)``; the default is a drift model (last value plus the
     average weekly change).
     """
-    from shelfcast.operators.custom import DriftForecaster
     make_model = make_model or DriftForecaster
     p = panel(spark, base_dir)
     dates = panel_dates(spark, base_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import features as feat
+from shelfcast.operators.custom import pooled_fold_forecasts
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.models import (CATEGORICAL, PooledModel, fit_pooled, importance_table,
                                         label_codes, score_pooled)
@@ -212,26 +213,20 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
                          n_splits: int = 4, params: dict | None = None) -> DataFrame:
     """Refit the pooled model on each expanding fold; one-step-ahead accuracy per fold.
 
-    The fold table is collected to the driver (``n_splits`` rows) because
-    each fold is a separate model fit.
+    The fold table (``n_splits`` rows) is collected because each fold is a
+    separate model fit; every fit and score is a distributed Spark ML job.
     """
     enable_checkpoints(spark)
     rows = feature_rows(spark, base_dir).where(_all_lags())
-    folds = folds_of(panel_dates(spark, base_dir), horizon, n_splits, 52, DATE).collect()
-    numbered = F.broadcast(numbered_dates(panel_dates(spark, base_dir), DATE))
-    rows = rows.join(numbered, DATE)
-    results = []
-    for f in folds:
-        train = rows.where(F.col("date_number") <= f["n_train_dates"])
-        test = rows.where((F.col("date_number") > f["n_train_dates"])
-                          & (F.col("date_number") <= f["n_train_dates"] + horizon))
-        model = fit_pooled(train, NUMERIC, TARGET, params=params)
-        scored = score_pooled(model, test).select(
-            F.lit(f["fold"]).cast("int").alias("fold"), F.lit(f["train_end"]).alias("train_end"),
-            F.coalesce(F.col(TARGET), F.lit(0.0)).alias("actual"), "prediction")
-        results.append(scored)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return score(out, ["fold", "train_end"], with_count="n_test") \
+    dates = panel_dates(spark, base_dir)
+    folds = folds_of(dates, horizon, n_splits, 52, DATE).collect()
+    rows = rows.join(F.broadcast(numbered_dates(dates, DATE)), DATE)
+
+    def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+        return score_pooled(fit_pooled(train, NUMERIC, TARGET, params=params), test)
+
+    scored = pooled_fold_forecasts(rows, folds, fit_predict, horizon=horizon)
+    pairs = scored.select("fold", "train_end", F.coalesce(F.col(TARGET), F.lit(0.0)).alias("actual"),
+                          "prediction")
+    return score(pairs, ["fold", "train_end"], with_count="n_test") \
         .select("fold", "train_end", "n_test", *METRIC_NAMES)
