@@ -13,7 +13,7 @@ from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutof
                                         last_date_before, latest_dates_start, numbered_dates,
                                         quantile_cutoff, quantile_cutoff_day)
 from shelfcast.functions.dates import week_start
-from shelfcast.operators.pos import weekly_item_sales
+from shelfcast.operators.pos import weekly_item_sales, with_day
 from shelfcast.plans.common import panel, panel_dates
 from shelfcast.sources.tables import read_table
 
@@ -172,19 +172,23 @@ def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-def _weekly_feed_forecast(weekly: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Baselines 13 weeks past the latest week of a weekly feed roll-up."""
-    origin = date_bound(weekly, "week", "max")
+def _weekly_feed_forecast(weekly: DataFrame, keys: list[str], value: str, origin) -> DataFrame:
+    """Baselines 13 weeks past ``origin`` on a weekly feed roll-up."""
     fc = baseline_forecasts(weekly, keys, "week", value, HORIZON, origin=origin)
     return fc.withColumnRenamed("week", DATE).select(*keys, "model_name", "step", DATE, "prediction")
 
 
+def _latest_monday(rows: DataFrame, day: str):
+    """The Monday of the latest day, straight from the rows (no aggregation needed for a maximum)."""
+    return rows.select(F.max(week_start(day, 0))).scalar()
+
+
 def category_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly category units over all stores of the category feed, 13 weeks ahead, four baselines."""
     rows = read_table(spark, base_dir, "store_category_days").where(F.col("DATE").isNotNull())
     weekly = rows.groupBy(F.col("CATEGORY").alias("category"), week_start("DATE", 0).alias("week")) \
         .agg(F.sum("CAT_QTY_SOLD").cast("double").alias("units"))
-    return _weekly_feed_forecast(weekly, ["category"], "units")
+    return _weekly_feed_forecast(weekly, ["category"], "units", _latest_monday(rows, "DATE"))
 
 
 def regional_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,14 +196,15 @@ def regional_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_table(spark, base_dir, "store_item_days").where(F.col("DATE").isNotNull())
     weekly = rows.groupBy(F.col("STATE").alias("state"), week_start("DATE", 0).alias("week")) \
         .agg(F.sum("QTY_SOLD").cast("double").alias("units"))
-    return _weekly_feed_forecast(weekly, ["state"], "units")
+    return _weekly_feed_forecast(weekly, ["state"], "units", _latest_monday(rows, "DATE"))
 
 
 def pos_item_baseline_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly units of every store and UPC of the POS feed, 13 weeks ahead, four baselines."""
-    weekly = weekly_item_sales(read_table(spark, base_dir, "pos_lines")) \
-        .withColumn("units", F.col("qty").cast("double"))
-    return _weekly_feed_forecast(weekly, ["store", "upc"], "units")
+    pos = read_table(spark, base_dir, "pos_lines")
+    weekly = weekly_item_sales(pos).withColumn("units", F.col("qty").cast("double"))
+    valid = with_day(pos).where(F.col("day").isNotNull())
+    return _weekly_feed_forecast(weekly, ["store", "upc"], "units", _latest_monday(valid, "day"))
 
 
 def custom_backtest_pairs(p: DataFrame, make_model, model_name: str, horizon: int = HORIZON,
