@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -68,21 +70,29 @@ def series_forecasts(history: DataFrame, keys: Sequence[str], date: str, target:
 
 
 def pooled_fold_forecasts(rows: DataFrame, folds: list, fit_predict: Callable[[DataFrame, DataFrame], DataFrame],
-                          date_number: str = "date_number", horizon: int = 13) -> DataFrame:
+                          date_number: str = "date_number", horizon: int = 13,
+                          parallelism: int = 1) -> DataFrame:
     """Run a pooled ``fit_predict(train, test)`` on every fold; test rows carry ``fold``.
 
     ``rows`` must carry ``date_number`` (1-based position of its date);
     ``folds`` are rows with ``fold``, ``train_end`` and ``n_train_dates``.
+    With ``parallelism`` above 1 the folds are fitted from that many driver
+    threads at once, as Spark ML's cross-validation does: a fit spends much
+    of its time scheduling small jobs, so concurrent fits share the cluster.
     """
-    out = None
-    for f in folds:
+    def one(f) -> DataFrame:
         k = f["n_train_dates"]
         train = rows.where(F.col(date_number) <= k)
         test = rows.where((F.col(date_number) > k) & (F.col(date_number) <= k + horizon))
-        scored = fit_predict(train, test).withColumn("fold", F.lit(f["fold"]).cast("int")) \
-            .withColumn("train_end", F.lit(f["train_end"]))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+        return (fit_predict(train, test).withColumn("fold", F.lit(f["fold"]).cast("int"))
+                .withColumn("train_end", F.lit(f["train_end"])))
+
+    if parallelism > 1 and len(folds) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(folds))) as pool:
+            scored = list(pool.map(one, folds))
+    else:
+        scored = [one(f) for f in folds]
+    return reduce(DataFrame.unionByName, scored)
 
 
 class DriftForecaster:

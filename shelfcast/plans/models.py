@@ -210,11 +210,13 @@ def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
-                         n_splits: int = 4, params: dict | None = None) -> DataFrame:
+                         n_splits: int = 4, params: dict | None = None,
+                         parallelism: int = 4) -> DataFrame:
     """Refit the pooled model on each expanding fold; one-step-ahead accuracy per fold.
 
     The fold table (``n_splits`` rows) is collected because each fold is a
-    separate model fit; every fit and score is a distributed Spark ML job.
+    separate model fit; every fit and score is a distributed Spark ML job,
+    and up to ``parallelism`` folds are fitted at once.
     """
     enable_checkpoints(spark)
     rows = feature_rows(spark, base_dir).where(_all_lags())
@@ -225,7 +227,8 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
     def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
         return score_pooled(fit_pooled(train, NUMERIC, TARGET, params=params), test)
 
-    scored = pooled_fold_forecasts(rows, folds, fit_predict, horizon=horizon)
+    scored = pooled_fold_forecasts(rows, folds, fit_predict, horizon=horizon,
+                                   parallelism=parallelism)
     pairs = scored.select("fold", "train_end", F.coalesce(F.col(TARGET), F.lit(0.0)).alias("actual"),
                           "prediction")
     return score(pairs, ["fold", "train_end"], with_count="n_test") \
