@@ -113,3 +113,22 @@ def test_metric_ordering_law(spark, pairs):
         return
     assert r.RMSE + 1e-9 >= r.MAE >= abs(r.Bias) - 1e-9
     assert r.WAPE >= 0 and r.sMAPE >= 0
+
+
+@SETTINGS
+@given(vals=st.lists(st.tuples(st.sampled_from([0, 1, 1, 1, 2, 7]), st.integers(0, 10 ** 6)),
+                     min_size=1, max_size=80, unique_by=lambda t: t[1]),
+       parts=st.integers(1, 6))
+def test_global_rank_and_exact_quantiles_match_sorting(spark, vals, parts):
+    from shelfcast.operators.ordering import exact_quantiles, global_rank
+    df = spark.createDataFrame(vals, "v int, id int").repartition(parts)
+    ranked = {r.id: r.rank for r in global_rank(df, [F.col("v").desc(), "id"]).collect()}
+    expected = sorted(vals, key=lambda t: (-t[0], t[1]))
+    assert [ranked[i] for _, i in expected] == list(range(1, len(vals) + 1))
+    q = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0]).first()
+    ordered = sorted(v for v, _ in vals)
+    for prob, got in zip([0.0, 0.25, 0.5, 0.9, 1.0], [q.q_0, q.q_1, q.q_2, q.q_3, q.q_4]):
+        pos = prob * (len(ordered) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        want = ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
+        assert math.isclose(got, want, abs_tol=1e-9)
