@@ -9,9 +9,12 @@ from shelfcast.functions.dates import parse_int_date as strict_date
 from shelfcast.functions.dates import week_start as monday_of
 from shelfcast.functions.dates import weekly_sequence
 from shelfcast.functions.util import safe_divide
+from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import pos as pos_ops
+from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.harmonize import FEEDS, harmonize, union_feeds
 from shelfcast.operators.panel import date_bound, week_spine as spine_of
+from shelfcast.plans.forecasting import holdout_forecasts
 from shelfcast.session import work_path
 from shelfcast.sources.sinks import read_csv, write_csv, write_parquet
 from shelfcast.sources.tables import UNIFIED, read_table
@@ -122,3 +125,19 @@ def approx_distinct_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of line net value per store."""
     return pos_ops.line_value_quantiles(read_table(spark, base_dir, "pos_lines"))
+
+
+def feed_baseline_leaderboard(spark: SparkSession, base_dir: str, test_weeks: int = 13) -> DataFrame:
+    """Which baseline best forecasts each feed's last 13 weeks, ranked per retailer feed.
+
+    The three raw feeds are rolled up to the gap-free weekly panel (series
+    retailer, store, product, category; missing keys are ordinary values),
+    the four baselines forecast every series from the weeks before the
+    holdout, and the forecasts are scored against the held-out weeks.
+    """
+    weekly = weekly_panel(unified_sales(spark, base_dir))
+    pairs, _ = holdout_forecasts(weekly, test_weeks, SERIES, date="week", target="qty_sold",
+                                 null_safe=True)
+    scores = score(pairs, ["retailer", "model_name"])
+    ranked = rank_by(scores, "MAE", ["retailer"], ["model_name"])
+    return ranked.select("retailer", "model_name", F.col("rank").cast("int"), *METRIC_NAMES)

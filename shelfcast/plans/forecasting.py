@@ -57,20 +57,28 @@ def baseline_forecast_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_forecasts(p: DataFrame, test_weeks: int, keys=KEYS,
-                      dates: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                      dates: DataFrame | None = None, date: str = DATE, target: str = TARGET,
+                      null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
     """Baseline forecasts for the latest ``test_weeks`` dates, paired with the test rows.
 
     Returns ``(pairs, test)``: pairs carry keys, date, model_name, actual and
     prediction (inner-joined on series and date); ``test`` is the test rows.
-    ``dates`` may give the panel's dates more cheaply than ``p`` itself.
+    ``dates`` may give the panel's dates more cheaply than ``p`` itself. With
+    ``null_safe`` a missing key value pairs with a missing key value.
     """
     dates = p if dates is None else dates
-    test_start = latest_dates_start(dates, test_weeks, DATE)
-    cutoff = last_date_before(dates, test_start, DATE)
-    train = p.where(F.col(DATE) <= cutoff)
-    test = p.where(F.col(DATE) >= test_start)
-    fc = baseline_forecasts(train, keys, DATE, TARGET, test_weeks, origin=cutoff)
-    pairs = fc.join(test.withColumnRenamed(TARGET, "actual"), on=[*keys, DATE], how="inner")
+    test_start = latest_dates_start(dates, test_weeks, date)
+    cutoff = last_date_before(dates, test_start, date)
+    train = p.where(F.col(date) <= cutoff)
+    test = p.where(F.col(date) >= test_start)
+    fc = baseline_forecasts(train, keys, date, target, test_weeks, origin=cutoff)
+    actual = test.withColumnRenamed(target, "actual")
+    if not null_safe:
+        return fc.join(actual, on=[*keys, date], how="inner"), test
+    a = actual.select(*[F.col(c).alias(f"_t_{c}") for c in actual.columns])
+    cond = [fc[k].eqNullSafe(a[f"_t_{k}"]) for k in keys] + [fc[date] == a[f"_t_{date}"]]
+    rest = [c for c in actual.columns if c not in (*keys, date)]
+    pairs = fc.join(a, cond, "inner").select(fc["*"], *[a[f"_t_{c}"].alias(c) for c in rest])
     return pairs, test
 
 
