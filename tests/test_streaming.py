@@ -78,3 +78,43 @@ def test_category_stream_matches_batch_after_restart(spark):
         F.count("*").alias("rows"), F.sum("CAT_QTY_SOLD").alias("qty"),
         F.sum("CAT_NET_SALES").alias("net_sales"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_forecast_scoring_counts_a_reloaded_forecast_once_across_restarts(spark):
+    from shelfcast.operators.evaluation import match_forecasts, score
+    from shelfcast.sources.tables import OBJECT_FORECASTS, OBJECT_WEEKS
+    from shelfcast.streaming import forecast_scoring
+
+    # made-up panel and forecasts: one forecast is loaded twice, one prediction is NaN
+    weeks = [(dt.date(2024, 1, 1) + dt.timedelta(days=7 * i), "r", f"o{j}", "c", "b", "x", "y",
+              None if (i + j) % 7 == 0 else float(10 + i + j), 1.0, 1.0, 1.0, 0, 1.0)
+             for i in range(8) for j in range(3)]
+    made = dt.datetime(2024, 1, 1, 12, 0)
+
+    def fc(fid, model, i, j, p, hours):
+        return (fid, model, dt.date(2023, 12, 25), dt.date(2024, 1, 1) + dt.timedelta(days=7 * i),
+                "r", f"o{j}", p, made + dt.timedelta(hours=hours))
+
+    first = [fc(1, "a", 0, 0, 9.0, 0), fc(2, "a", 1, 1, 14.0, 1), fc(3, "b", 2, 2, float("nan"), 2)]
+    second = [fc(2, "a", 1, 1, 14.0, 1), fc(4, "b", 3, 0, 11.0, 3), fc(5, "a", 9, 0, 5.0, 4)]
+    third = [fc(6, "b", 4, 1, 20.0, 5), fc(7, "a", 5, 2, 0.0, 6)]
+    actuals = spark.createDataFrame(weeks, OBJECT_WEEKS)
+    work = tempfile.mkdtemp(prefix="fc-")
+    landing, root = os.path.join(work, "landing"), os.path.join(work, "state")
+    os.makedirs(landing)
+    t0 = time.time() - 1000
+    _land(spark, first, OBJECT_FORECASTS, landing, "a", t0)
+    _land(spark, second, OBJECT_FORECASTS, landing, "b", t0 + 1)
+    forecast_scoring.run(spark, landing, actuals, root, max_files_per_trigger=1)
+    _land(spark, third, OBJECT_FORECASTS, landing, "c", t0 + 2)
+    got = forecast_scoring.run(spark, landing, actuals, root, max_files_per_trigger=1)
+    everything = spark.createDataFrame(first + second + third, OBJECT_FORECASTS)
+    expected = score(match_forecasts(everything, actuals), ["model_name"], with_count="n_pairs")
+    exp = {r.model_name: r for r in expected.collect()}
+    rows = got.collect()
+    assert sorted(r.model_name for r in rows) == sorted(exp)
+    for r in rows:
+        e = exp[r.model_name]
+        assert r.n_pairs == e.n_pairs
+        for m in ("MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias"):
+            assert (r[m] is None and e[m] is None) or abs(r[m] - e[m]) < 1e-9
