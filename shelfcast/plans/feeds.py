@@ -14,7 +14,7 @@ from shelfcast.operators import pos as pos_ops
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.harmonize import FEEDS, harmonize, union_feeds
 from shelfcast.operators.panel import date_bound, week_spine as spine_of
-from shelfcast.plans.forecasting import holdout_forecasts
+from shelfcast.plans.forecasting import backtest_pairs, holdout_forecasts
 from shelfcast.session import work_path
 from shelfcast.sources.sinks import read_csv, write_csv, write_parquet
 from shelfcast.sources.tables import UNIFIED, read_table
@@ -141,3 +141,17 @@ def feed_baseline_leaderboard(spark: SparkSession, base_dir: str, test_weeks: in
     scores = score(pairs, ["retailer", "model_name"])
     ranked = rank_by(scores, "MAE", ["retailer"], ["model_name"])
     return ranked.select("retailer", "model_name", F.col("rank").cast("int"), *METRIC_NAMES)
+
+
+def feed_series_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four baselines on four expanding folds of the harmonized feed panel, per feed and fold.
+
+    Folds are cut over the panel's distinct weeks (13-week test windows after
+    at least 52 weeks); a missing weekly value in a test window counts as 0,
+    as in the panel backtest.
+    """
+    weekly = weekly_panel(unified_sales(spark, base_dir))
+    pairs = backtest_pairs(weekly, keys=SERIES, date="week", target="qty_sold", null_safe=True)
+    scores = score(pairs, ["retailer", "model_name", "fold", "train_end"], with_count="n_test")
+    return scores.select("retailer", "model_name", F.col("fold").cast("int"), "train_end", "n_test",
+                         *METRIC_NAMES)

@@ -73,13 +73,7 @@ def holdout_forecasts(p: DataFrame, test_weeks: int, keys=KEYS,
     test = p.where(F.col(date) >= test_start)
     fc = baseline_forecasts(train, keys, date, target, test_weeks, origin=cutoff)
     actual = test.withColumnRenamed(target, "actual")
-    if not null_safe:
-        return fc.join(actual, on=[*keys, date], how="inner"), test
-    a = actual.select(*[F.col(c).alias(f"_t_{c}") for c in actual.columns])
-    cond = [fc[k].eqNullSafe(a[f"_t_{k}"]) for k in keys] + [fc[date] == a[f"_t_{date}"]]
-    rest = [c for c in actual.columns if c not in (*keys, date)]
-    pairs = fc.join(a, cond, "inner").select(fc["*"], *[a[f"_t_{c}"].alias(c) for c in rest])
-    return pairs, test
+    return _pair(fc, actual, [*keys, date], null_safe), test
 
 
 def baseline_holdout_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,28 +140,39 @@ def backtest_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return folds_of(panel_dates(spark, base_dir), HORIZON, 4, 52, DATE)
 
 
+def _pair(fc: DataFrame, test: DataFrame, on: list[str], null_safe: bool) -> DataFrame:
+    """Inner-join forecasts to test rows; with ``null_safe`` missing keys match each other."""
+    if not null_safe:
+        return fc.join(test, on=on, how="inner")
+    t = test.select(*[F.col(c).alias(f"_t_{c}") for c in test.columns])
+    cond = [fc[k].eqNullSafe(t[f"_t_{k}"]) for k in on]
+    rest = [c for c in test.columns if c not in on]
+    return fc.join(t, cond, "inner").select(fc["*"], *[t[f"_t_{c}"].alias(c) for c in rest])
+
+
 def backtest_pairs(p: DataFrame, horizon: int = HORIZON, n_splits: int = 4,
-                   min_train: int = 52, keys=KEYS, dates: DataFrame | None = None) -> DataFrame:
+                   min_train: int = 52, keys=KEYS, dates: DataFrame | None = None,
+                   date: str = DATE, target: str = TARGET, null_safe: bool = False) -> DataFrame:
     """Baseline forecasts of every fold paired with the fold's test rows.
 
     The fold table has ``n_splits`` rows, so it is broadcast: each panel row
     is copied into the folds whose training range contains it, and the fold
     becomes one more series key, so all folds are forecast by one aggregation
     instead of a loop. Step ``h`` is the h-th test date; a missing actual
-    counts as 0.
+    counts as 0. With ``null_safe`` a missing key value pairs with a missing one.
     """
     dates = p if dates is None else dates
-    folds = F.broadcast(folds_of(dates, horizon, n_splits, min_train, DATE))
-    train = p.join(folds, p[DATE] <= folds["train_end"]).select(p["*"], "fold", "train_end")
-    fc = baseline_forecasts(train, [*keys, "fold", "train_end"], DATE, TARGET, horizon)
-    numbered = F.broadcast(numbered_dates(dates, DATE))
-    test = (p.join(numbered, on=DATE)
+    folds = F.broadcast(folds_of(dates, horizon, n_splits, min_train, date))
+    train = p.join(folds, p[date] <= folds["train_end"]).select(p["*"], "fold", "train_end")
+    fc = baseline_forecasts(train, [*keys, "fold", "train_end"], date, target, horizon)
+    numbered = F.broadcast(numbered_dates(dates, date))
+    test = (p.join(numbered, on=date)
             .join(folds, (F.col("date_number") > folds["n_train_dates"])
                   & (F.col("date_number") <= folds["n_train_dates"] + horizon))
-            .select(*keys, DATE, "fold", "train_end",
+            .select(*keys, date, "fold", "train_end",
                     (F.col("date_number") - F.col("n_train_dates")).cast("int").alias("step"),
-                    F.coalesce(F.col(TARGET), F.lit(0.0)).alias("actual")))
-    return fc.join(test, on=[*keys, "fold", "train_end", "step"], how="inner")
+                    F.coalesce(F.col(target), F.lit(0.0)).alias("actual")))
+    return _pair(fc, test, [*keys, "fold", "train_end", "step"], null_safe)
 
 
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

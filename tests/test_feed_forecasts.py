@@ -26,3 +26,22 @@ def test_feed_leaderboard_ranks_four_models_for_every_feed(spark):
         assert sorted(r.rank for r in feed_rows) == [1, 2, 3, 4]
         ordered = sorted(feed_rows, key=lambda r: r.rank)
         assert all(x.MAE <= y.MAE for x, y in zip(ordered, ordered[1:]))
+
+
+def test_null_safe_backtest_equals_plain_backtest_without_missing_keys(spark):
+    from shelfcast.plans.forecasting import backtest_pairs
+    base = data_dir("sf0.001")
+    p, d = panel(spark, base), panel_dates(spark, base)
+    a = score(backtest_pairs(p, dates=d), ["model_name", "fold"], with_count="n")
+    b = score(backtest_pairs(p, dates=d, null_safe=True), ["model_name", "fold"], with_count="n")
+    assert a.count() == 16
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_feed_backtest_scores_every_feed_model_and_fold(spark):
+    from shelfcast.plans.feeds import feed_series_backtest
+    rows = feed_series_backtest(spark, data_dir("sf0.001")).collect()
+    assert {(r.retailer, r.model_name, r.fold) for r in rows} == {
+        (f, m, k) for f in ("DG", "SF", "WG")
+        for m in ("naive", "seasonal_naive", "moving_average", "ses") for k in (1, 2, 3, 4)}
+    assert all(r.n_test > 0 for r in rows)
