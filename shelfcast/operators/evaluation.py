@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import METRIC_NAMES, metric_aggs, pair_count
+from shelfcast.functions.metrics import metric_aggs, pair_count
 from shelfcast.functions.util import nan_to_null
 from shelfcast.operators.panel import SERIES_KEYS, normalize_nan
 
@@ -58,10 +58,3 @@ def match_forecasts(forecasts: DataFrame, actuals: DataFrame,
     matched = fc.join(act, on=list(keys), how="inner")
     return matched.withColumn("actual", F.col("units_sold"))
 
-
-def leaderboard(scores: DataFrame, within: Sequence[str] = (), tiebreak=("model_name",)) -> DataFrame:
-    """Scores ordered by MAE then tiebreak, with a ``rank`` column."""
-    return rank_by(scores, "MAE", within, tiebreak)
-
-
-__all__ = ["METRIC_NAMES", "score", "rank_by", "stored_forecasts", "match_forecasts", "leaderboard"]
