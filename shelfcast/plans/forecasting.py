@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import week_start
+from shelfcast.functions.metrics import METRIC_NAMES as METRICS
 from shelfcast.operators.baselines import baseline_forecasts
 from shelfcast.operators.custom import DriftForecaster, series_forecasts
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, total_series
+from shelfcast.operators.pos import weekly_item_sales, with_day
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
                                         quantile_cutoff, quantile_cutoff_day)
-from shelfcast.functions.dates import week_start
-from shelfcast.operators.pos import weekly_item_sales, with_day
 from shelfcast.plans.common import panel, panel_dates
 from shelfcast.sources.tables import read_table
 
 HORIZON = 13
-METRICS = ["MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias"]
 KEYS = list(SERIES_KEYS)
 
 
