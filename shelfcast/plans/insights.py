@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import features as feat
 from shelfcast.operators.evaluation import rank_by
 from shelfcast.operators.ordering import global_rank
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound
-from shelfcast.plans.common import panel, panel_dates
+from shelfcast.plans.common import grid, panel, panel_dates
 
 KEYS = list(SERIES_KEYS)
 
@@ -94,3 +95,20 @@ def promo_lift(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.when(~promo, F.col(TARGET))).alias("base_mean"))
     lift = F.when(F.col("base_mean") != 0, F.col("promo_mean") / F.col("base_mean") - 1)
     return s.withColumn("lift", lift)
+
+
+def stockout_weeks(spark: SparkSession, base_dir: str, window: int = 4,
+                   cover: float = 1.0) -> DataFrame:
+    """Weeks where sales fell while stock ran short.
+
+    On the gap-filled panel: rows whose closing inventory is below ``cover``
+    weeks of that week's units sold and whose units sold lie below the mean
+    of the previous ``window`` weeks (missing weeks skipped). ``shortfall`` is
+    that mean minus the units sold. Rows without an inventory or units value
+    are not judged.
+    """
+    g = grid(spark, base_dir)
+    trailing = feat.rolling_columns(TARGET, [window], KEYS, DATE)[0]
+    rows = g.select(*KEYS, DATE, TARGET, "inventory", trailing.alias("recent_mean"))
+    hit = (F.col("inventory") < F.lit(cover) * F.col(TARGET)) & (F.col(TARGET) < F.col("recent_mean"))
+    return rows.where(hit).withColumn("shortfall", F.col("recent_mean") - F.col(TARGET))
