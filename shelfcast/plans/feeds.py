@@ -35,7 +35,9 @@ def harmonize_sales_feeds(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     expected = sum(read_table(spark, base_dir, name).count() for name in FEEDS)
     path = out_dir or work_path(spark, "unified_sales")
-    return write_parquet(unified_sales(spark, base_dir), path, expected_rows=expected)
+    # partitioned by feed, so readers of one feed skip the others' files
+    return write_parquet(unified_sales(spark, base_dir), path, expected_rows=expected,
+                         partition_by=["retailer"])
 
 
 def unified_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +73,8 @@ def weekly_panel(unified: DataFrame) -> DataFrame:
 def weekly_sales_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the three feeds up to a gap-free weekly panel, write it and return it as read back."""
     path = out_dir or work_path(spark, "weekly_sales_panel")
-    return write_parquet(weekly_panel(unified_sales(spark, base_dir)), path)
+    return write_parquet(weekly_panel(unified_sales(spark, base_dir)), path,
+                         partition_by=["retailer"])
 
 
 def parse_int_date(spark: SparkSession, base_dir: str) -> DataFrame:

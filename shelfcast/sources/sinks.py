@@ -12,12 +12,14 @@ def write_parquet(df: DataFrame, path: str, expected_rows: int | None = None,
 
     With ``expected_rows`` the written row count is checked against it, so a
     lost or doubled partition fails the job instead of passing unnoticed.
+    The table is read back with ``df``'s own schema and column order, so
+    partition values keep their type.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    written = df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     if expected_rows is not None:
         got = written.count()
         if got != expected_rows:
