@@ -132,3 +132,29 @@ def test_global_rank_and_exact_quantiles_match_sorting(spark, vals, parts):
         lo, hi = math.floor(pos), math.ceil(pos)
         want = ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
         assert math.isclose(got, want, abs_tol=1e-9)
+
+
+@SETTINGS
+@given(panel=panels, seed=st.integers(0, 1000), parts=st.integers(1, 4))
+def test_stress_injectors_change_exact_counts_per_series(spark, panel, seed, parts):
+    from shelfcast.operators import stress
+    rows = to_rows(panel)
+    df = frame(spark, rows, parts)
+    keys = ["retailer_id", "object_id"]
+    n = {}
+    nonnull = {}
+    for _, o, _, y in rows:
+        n[o] = n.get(o, 0) + 1
+        nonnull[o] = nonnull.get(o, 0) + (y is not None)
+    checks = [
+        (stress.inject_promotions(df, keys, "date", "units_sold", seed=seed),
+         lambda o: min(math.floor(n[o] * 0.04), nonnull[o])),
+        (stress.inject_anomalies(df, keys, "date", "units_sold", seed=seed),
+         lambda o: min(max(1, math.floor(0.01 * n[o])), nonnull[o])),
+        (stress.inject_missing(df, keys, "date", "units_sold", seed=seed),
+         lambda o: math.floor(n[o] * 0.02)),
+    ]
+    for out, expected in checks:
+        flags = {r.object_id: r.f for r in out.groupBy("object_id").agg(F.sum("flag").alias("f")).collect()}
+        assert flags == {o: expected(o) for o in n}
+        assert out.count() == len(rows)
