@@ -137,11 +137,12 @@ def gbt_holdout_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return gbt_holdout(spark, base_dir).rows
 
 
-def model_comparison_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_comparison_leaderboard(spark: SparkSession, base_dir: str,
+                                 params: dict | None = None) -> DataFrame:
     """Held-out accuracy of the four baselines and the boosted-tree model, by MAE."""
     pairs, _ = holdout_forecasts(panel(spark, base_dir), 12, dates=panel_dates(spark, base_dir))
     base = score(pairs, ["model_name"])
-    gbt = score(gbt_holdout(spark, base_dir).rows, ["model_name"])
+    gbt = score(gbt_holdout(spark, base_dir, params=params).rows, ["model_name"])
     return base.unionByName(gbt).select("model_name", *METRIC_NAMES) \
         .orderBy(F.col("MAE").asc_nulls_last(), "model_name")
 
