@@ -1,11 +1,28 @@
 """Baseline holdouts on the harmonized feed panel, whose series keys may be missing."""
 
+import math
+
 from shelfcast.operators.evaluation import score
 from shelfcast.plans.common import panel, panel_dates
 from shelfcast.plans.feeds import feed_baseline_leaderboard
 from shelfcast.plans.forecasting import holdout_forecasts
 from tests.conftest import data_dir
 
+METRICS = ("MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias")
+
+
+def same_scores(a, b, keys):
+    """Equal rows and counts; metrics equal up to the order of floating-point sums."""
+    left = {tuple(r[k] for k in keys): r for r in a.collect()}
+    right = {tuple(r[k] for k in keys): r for r in b.collect()}
+    assert left.keys() == right.keys()
+    for key, r in left.items():
+        for m in METRICS:
+            x, y = r[m], right[key][m]
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        if "n" in r.asDict():
+            assert r["n"] == right[key]["n"]
+
 
 def test_null_safe_pairing_equals_plain_pairing_without_missing_keys(spark):
     base = data_dir("odd")
@@ -13,7 +30,7 @@ def test_null_safe_pairing_equals_plain_pairing_without_missing_keys(spark):
     plain, _ = holdout_forecasts(p, 13, dates=d)
     safe, _ = holdout_forecasts(p, 13, dates=d, null_safe=True)
     a, b = score(plain, ["retailer_id", "model_name"]), score(safe, ["retailer_id", "model_name"])
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    same_scores(a, b, ["retailer_id", "model_name"])
 
 
 def test_feed_leaderboard_ranks_four_models_for_every_feed(spark):
@@ -35,7 +52,7 @@ def test_null_safe_backtest_equals_plain_backtest_without_missing_keys(spark):
     a = score(backtest_pairs(p, dates=d), ["model_name", "fold"], with_count="n")
     b = score(backtest_pairs(p, dates=d, null_safe=True), ["model_name", "fold"], with_count="n")
     assert a.count() == 16
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    same_scores(a, b, ["model_name", "fold"])
 
 
 def test_feed_backtest_scores_every_feed_model_and_fold(spark):
