@@ -73,7 +73,7 @@ class PieceModel:
                     last[at + 1] = piece
         return last
 
-    def encode_word(self, word: str) -> tuple[list[int], str, bytes]:
+    def encode_word(self, word: str) -> tuple[tuple[int, ...], str, bytes]:
         """Ids of a word with its space marks, the same as text, and what they decode to."""
         last, at, pieces = self.last_pieces(word), len(word), []
         while at:
@@ -83,7 +83,7 @@ class PieceModel:
         for piece in reversed(pieces):
             known = self.ids.get(piece)
             ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
-        return ids, ",".join(map(str, ids)), b"".join(map(self.surface.__getitem__, ids))
+        return tuple(ids), ",".join(map(str, ids)), b"".join(map(self.surface.__getitem__, ids))
 
     def split(self, text: str) -> list[str]:
         """The words of a text, each with the space marks before it."""
