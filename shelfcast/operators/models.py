@@ -1,20 +1,18 @@
 """Pooled tree-ensemble forecasting with Spark ML.
 
 One model is fitted on the rows of every series at once. Categorical keys
-are coded 0..k-1 in text order (NULL as the text 'None'), features and label
-are zero-filled, and predictions are clipped at zero. Training is a Spark ML
-``Pipeline`` (string indexers, vector assembler, regressor), so the fitted
-``PipelineModel`` carries its category codes and can be saved and reloaded.
+are coded 0..k-1 in text order over all rows (NULL as the text 'None') and used as plain
+numbers, features and label are zero-filled, and predictions are clipped at zero. Training is
+a Spark ML ``Pipeline`` (vector assembler, regressor) that can be saved and reloaded.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +71,7 @@ class PooledModel:
     def predict(self, rows: DataFrame, clip: bool = True) -> DataFrame:
         """Rows with ``prediction`` = max(0, model output)."""
         scored = self.model.transform(_zero_filled(rows, self.features))
-        drop = [c for c in scored.columns if c.endswith("_code") or c in ("_features", "_label")]
+        drop = [c for c in scored.columns if c in ("_features", "_label")]
         pred = F.greatest(F.lit(0.0), F.col("_raw")) if clip else F.col("_raw")
         return scored.withColumn("prediction", pred).drop("_raw", *drop)
 
@@ -83,73 +81,47 @@ def _zero_filled(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.fillna(0.0, subset=cols) if cols else df
 
 
-def fit_pooled(train: DataFrame, numeric: Sequence[str], label: str,
-               categorical: Sequence[str] = (), regressor=None, params: dict | None = None,
-               name: str = "gbt", checkpoint_interval: int = 10) -> PooledModel:
+def with_codes(rows: DataFrame, codes: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Add each categorical column's code from :func:`label_codes` as a number, ``<column>_code``."""
+    for c in cols:
+        own = codes.where(F.col("column") == c).select(
+            F.col("value").alias("_value"), F.col("code").cast("double").alias(coded_name(c)))
+        rows = rows.join(own, _text(c) == F.col("_value"), "left").drop("_value")
+    return rows
+
+
+def fit_pooled(train: DataFrame, features: Sequence[str], label: str, order: Sequence[str],
+               regressor=None, params: dict | None = None, name: str = "gbt",
+               partitions: int = 8, checkpoint_interval: int = 10) -> PooledModel:
     """Fit one regressor on all series' rows.
 
-    ``regressor`` defaults to ``GBTRegressor`` with :data:`GBT_DEFAULTS`;
-    ``params`` replace defaults. Category codes are fitted on ``train``'s
-    distinct values in text order and unseen values get the next code.
+    ``regressor`` defaults to ``GBTRegressor`` with :data:`GBT_DEFAULTS`; ``params`` replace
+    defaults. Tree ensembles draw their samples per partition, so the rows are dealt to
+    ``partitions`` by ``order``, columns that identify a row, and sorted by them: the same rows
+    and settings give the same model on any cluster. Use more partitions for more rows.
     """
-    spark = train.sparkSession
-    stages = []
-    coded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=f"_{c}_text", outputCol=coded_name(c),
-                                    stringOrderType="alphabetAsc", handleInvalid="keep"))
-        coded.append(coded_name(c))
-    features = list(numeric) + coded
-    stages.append(VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep"))
+    stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")]
     if regressor is None:
         settings = dict(GBT_DEFAULTS)
         settings.update(params or {})
-        if spark.sparkContext.getCheckpointDir():
+        if train.sparkSession.sparkContext.getCheckpointDir():
             settings.setdefault("checkpointInterval", checkpoint_interval)
         regressor = GBTRegressor(**settings)
     elif params:
         regressor = regressor.copy().setParams(**params)
     regressor = regressor.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_raw")
     stages.append(regressor)
-    prepared = _with_text_keys(_zero_filled(train, numeric), categorical) \
-        .withColumn("_label", F.coalesce(F.col(label).cast("double"), F.lit(0.0)))
+    prepared = (_zero_filled(train, features)
+                .withColumn("_label", F.coalesce(F.col(label).cast("double"), F.lit(0.0)))
+                .select(*dict.fromkeys([*order, *features, "_label"]))
+                .repartition(partitions, *order).sortWithinPartitions(*order))
     # the feature plan (windows, joins) is evaluated once, not on every pass of the fit
-    prepared = _sized(prepared.persist(), len(features) + 1)
+    prepared = prepared.persist()
     try:
         model = Pipeline(stages=stages).fit(prepared)
     finally:
         prepared.unpersist()
-    return PooledModel(model=model, features=features, name=name)
-
-
-def _sized(cached: DataFrame, width: int, target_bytes: int = 64 << 20) -> DataFrame:
-    """Fewer partitions for a small training set, never more.
-
-    Tree training runs several Spark jobs per tree over every partition, so
-    a small input split into many partitions pays task overhead on each of
-    them. The row count of the cached input sizes it at about one partition
-    per ``target_bytes`` of feature values.
-    """
-    rows = cached.count()
-    wanted = max(1, math.ceil(rows * width * 8 / target_bytes))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached
-    compact = cached.coalesce(wanted).persist()
-    compact.count()
-    cached.unpersist()
-    return compact
-
-
-def _with_text_keys(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    for c in categorical:
-        df = df.withColumn(f"_{c}_text", _text(c))
-    return df
-
-
-def score_pooled(model: PooledModel, rows: DataFrame, categorical: Sequence[str] = ()) -> DataFrame:
-    """Predictions of a fitted pooled model, clipped at zero."""
-    out = model.predict(_with_text_keys(rows, categorical))
-    return out.drop(*[f"_{c}_text" for c in categorical])
+    return PooledModel(model=model, features=list(features), name=name)
 
 
 def importance_table(model: PooledModel, spark, top: int | None = 20) -> DataFrame:

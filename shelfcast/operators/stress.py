@@ -51,15 +51,15 @@ def inject_promotions(df: DataFrame, keys: Sequence[str], date: str, target: str
     """Add ``u * base`` (u in [0.5, 1.5]) to ``floor(n * rate)`` non-missing rows per series.
 
     ``rate`` follows the promotion level (a fixed ``level`` or a per-series
-    ``level_col``): 0.12 high, 0.06 medium, 0.02 low, otherwise 0.04.
+    ``level_col``): 0.12 for exactly ``high``, 0.06 for ``medium``, 0.02 for ``low``, otherwise 0.04.
     """
     if level_col:
-        lvl = F.lower(F.col(level_col))
+        lvl = F.col(level_col)
         rate = F.coalesce(F.create_map(*[x for k, v in PROMOTION_RATES.items()
                                          for x in (F.lit(k), F.lit(v))])[lvl],
                           F.lit(DEFAULT_PROMOTION_RATE))
     else:
-        rate = F.lit(PROMOTION_RATES.get((level or "").lower(), DEFAULT_PROMOTION_RATE))
+        rate = F.lit(PROMOTION_RATES.get(level, DEFAULT_PROMOTION_RATE))
     picked = _picked(df, keys, date, target, seed, F.floor(F.col("_n") * rate),
                      F.col(target).isNotNull())
     u = 0.5 + _uniform(seed, "promo", [*keys, date])

@@ -130,6 +130,11 @@ def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return pos_ops.line_value_quantiles(read_table(spark, base_dir, "pos_lines"))
 
 
+def _panel_weeks(sales: DataFrame) -> DataFrame:
+    """The weeks of the feeds' panel, from their date bounds instead of the panel's many rows."""
+    return spine_of(sales.where(F.col("date").isNotNull()).select(monday_of("date", 0).alias("week")), "week")
+
+
 def feed_baseline_leaderboard(spark: SparkSession, base_dir: str, test_weeks: int = 13) -> DataFrame:
     """Which baseline best forecasts each feed's last 13 weeks, ranked per retailer feed.
 
@@ -138,9 +143,10 @@ def feed_baseline_leaderboard(spark: SparkSession, base_dir: str, test_weeks: in
     the four baselines forecast every series from the weeks before the
     holdout, and the forecasts are scored against the held-out weeks.
     """
-    weekly = weekly_panel(unified_sales(spark, base_dir))
+    sales = unified_sales(spark, base_dir)
+    weekly = weekly_panel(sales)
     pairs, _ = holdout_forecasts(weekly, test_weeks, SERIES, date="week", target="qty_sold",
-                                 null_safe=True)
+                                 null_safe=True, dates=_panel_weeks(sales))
     scores = score(pairs, ["retailer", "model_name"])
     ranked = rank_by(scores, "MAE", ["retailer"], ["model_name"])
     return ranked.select("retailer", "model_name", F.col("rank").cast("int"), *METRIC_NAMES)
@@ -153,8 +159,9 @@ def feed_series_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     at least 52 weeks); a missing weekly value in a test window counts as 0,
     as in the panel backtest.
     """
-    weekly = weekly_panel(unified_sales(spark, base_dir))
-    pairs = backtest_pairs(weekly, keys=SERIES, date="week", target="qty_sold", null_safe=True)
+    sales = unified_sales(spark, base_dir)
+    pairs = backtest_pairs(weekly_panel(sales), keys=SERIES, date="week", target="qty_sold", null_safe=True,
+                           dates=_panel_weeks(sales))
     scores = score(pairs, ["retailer", "model_name", "fold", "train_end"], with_count="n_test")
     return scores.select("retailer", "model_name", F.col("fold").cast("int"), "train_end", "n_test",
                          *METRIC_NAMES)

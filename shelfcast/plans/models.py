@@ -13,15 +13,16 @@ from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import features as feat
 from shelfcast.operators.custom import pooled_fold_forecasts
 from shelfcast.operators.evaluation import score
-from shelfcast.operators.models import (CATEGORICAL, PooledModel, fit_pooled, importance_table,
-                                        label_codes, score_pooled)
+from shelfcast.operators.models import (CATEGORICAL, PooledModel, coded_name, fit_pooled, importance_table,
+                                        label_codes, with_codes)
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET
 from shelfcast.operators.splits import before_cutoff, latest_dates_start, numbered_dates, quantile_cutoff
 from shelfcast.operators.splits import backtest_folds as folds_of
 from shelfcast.plans.common import grid, object_weeks, panel, panel_dates
 from shelfcast.plans.forecasting import holdout_forecasts
-from shelfcast.session import enable_checkpoints, work_path
+from shelfcast.session import enable_checkpoints, materialize, work_path
 from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.tables import table_path
 
 KEYS = list(SERIES_KEYS)
 NUMERIC = feat.model_feature_columns()
@@ -32,17 +33,19 @@ LAGS = [f"lag_{k}" for k in feat.WEEKLY_LAGS]
 _FITTED: dict = {}
 
 
-def _input_stamp(base_dir: str) -> tuple:
-    path = os.path.join(base_dir, "object_weeks.parquet")
-    try:
-        st = os.stat(path)
-        return (path, st.st_mtime_ns, st.st_size)
-    except OSError:
-        return (path,)
+def _input_stamp(spark: SparkSession, base_dir: str) -> tuple:
+    """Path, length and modification time of each of the panel's files, from any store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, "object_weeks"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def _memo(spark: SparkSession, base_dir: str, kind: str, params: dict | None, fit):
-    key = (id(spark), spark.sparkContext.applicationId, _input_stamp(base_dir), kind,
+    key = (id(spark), spark.sparkContext.applicationId, _input_stamp(spark, base_dir), kind,
            tuple(sorted((params or {}).items())))
     if key not in _FITTED:
         _FITTED[key] = fit()
@@ -124,9 +127,9 @@ def _gbt_holdout(spark: SparkSession, base_dir: str, test_weeks: int,
     test_start = latest_dates_start(panel_dates(spark, base_dir), test_weeks, DATE)
     train = rows.where(F.col(DATE) < test_start)
     test = rows.where(F.col(DATE) >= test_start)
-    model = fit_pooled(train, NUMERIC, TARGET, params=params, name="gbt")
+    model = fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params, name="gbt")
     model.model.write().overwrite().save(model_dir or work_path(spark, "gbt_holdout_model"))
-    scored = score_pooled(model, test)
+    scored = model.predict(test)
     out = scored.select(*KEYS, DATE, F.col(TARGET).alias("actual"), "prediction",
                         F.lit("gbt").alias("model_name"))
     return PooledForecast(out, model)
@@ -150,13 +153,14 @@ def model_comparison_leaderboard(spark: SparkSession, base_dir: str,
 def _quantile_split_fit(spark: SparkSession, rows: DataFrame, regressor=None,
                         params: dict | None = None, name: str = "gbt") -> PooledForecast:
     cutoff = quantile_cutoff(rows, 0.8, DATE)
+    codes = materialize(label_codes(rows, CATEGORICAL))
+    rows = with_codes(rows, codes)
     train = rows.where(before_cutoff(DATE, cutoff))
     test = rows.where(~before_cutoff(DATE, cutoff))
-    model = fit_pooled(train, NUMERIC, TARGET, CATEGORICAL, regressor=regressor, params=params,
-                       name=name)
-    scored = score_pooled(model, test, CATEGORICAL)
-    out = scored.select(*KEYS, DATE, F.col(TARGET).alias("actual"), "prediction")
-    return PooledForecast(out, model, label_codes(rows, CATEGORICAL))
+    features = [*NUMERIC, *map(coded_name, CATEGORICAL)]
+    model = fit_pooled(train, features, TARGET, [*KEYS, DATE], regressor=regressor, params=params, name=name)
+    out = model.predict(test).select(*KEYS, DATE, F.col(TARGET).alias("actual"), "prediction")
+    return PooledForecast(out, model, codes)
 
 
 def gbt_quantile_split(spark: SparkSession, base_dir: str, regressor=None,
@@ -223,10 +227,10 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
     rows = feature_rows(spark, base_dir).where(_all_lags())
     dates = panel_dates(spark, base_dir)
     folds = folds_of(dates, horizon, n_splits, 52, DATE).collect()
-    rows = rows.join(F.broadcast(numbered_dates(dates, DATE)), DATE)
+    rows = materialize(rows.join(F.broadcast(numbered_dates(dates, DATE)), DATE))
 
     def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-        return score_pooled(fit_pooled(train, NUMERIC, TARGET, params=params), test)
+        return fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params).predict(test)
 
     scored = pooled_fold_forecasts(rows, folds, fit_predict, horizon=horizon,
                                    parallelism=parallelism)

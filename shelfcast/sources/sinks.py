@@ -27,16 +27,14 @@ def write_parquet(df: DataFrame, path: str, expected_rows: int | None = None,
     return written
 
 
-# CSV options that make text survive a round trip byte for byte: every field
-# is quoted, nothing is trimmed, quotes inside values are doubled, an empty
-# field is NULL, and records may span lines.
+# CSV options that make text survive a round trip byte for byte: nothing is trimmed, quotes
+# inside values are doubled, NULL is an empty field and an empty string a quoted one, and
+# records may span lines.
 _CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
     "encoding": "UTF-8",
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
@@ -51,4 +49,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by :func:`write_csv` back with a declared schema."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .option("mode", "FAILFAST").csv(path))

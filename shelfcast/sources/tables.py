@@ -90,6 +90,13 @@ OBJECT_FORECASTS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# How often a panel series is promoted.
+OBJECT_PROMO_LEVELS = T.StructType([
+    T.StructField("retailer_id", T.StringType()),
+    T.StructField("object_id", T.StringType()),
+    T.StructField("promo_level", T.StringType()),
+])
+
 # The unified sales layout every feed is mapped to.
 UNIFIED = T.StructType([
     T.StructField("date", T.DateType()),
@@ -110,6 +117,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_category_days": STORE_CATEGORY_DAYS,
     "object_weeks": OBJECT_WEEKS,
     "object_forecasts": OBJECT_FORECASTS,
+    "object_promo_levels": OBJECT_PROMO_LEVELS,
 }
 
 

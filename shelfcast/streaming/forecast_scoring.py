@@ -1,13 +1,11 @@
 """Per-model accuracy of forecast submissions, kept current as they arrive.
 
-Submissions stream in ``created_at`` order. A forecast loaded twice repeats
-its ``forecast_id`` and ``created_at``, so streaming de-duplication on
-``forecast_id`` within a watermark on ``created_at`` drops the copy while
-keeping only recent ids in state. Each new forecast is joined to the fixed
-panel of actual units (a stream-static join) and folded into per-model sums
-from which every metric follows; the state is one row per model. Progress
-and state live in the checkpoint, so a restart neither loses nor repeats
-submissions.
+A forecast loaded twice repeats its ``forecast_id`` and ``created_at``. Each micro-batch
+leaves out forecasts that earlier batches stored, reading only the days of its own
+submissions, however late these arrive. The rest are matched with the panel's actual units
+and folded into per-model sums from which every metric follows. Sums and ids go to the
+batch's own partition, so a batch that is run again replaces what it wrote, and readers
+always find the scores of the batches that are complete.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from shelfcast.functions.metrics import EPS
 from shelfcast.functions.util import nan_to_null
 from shelfcast.operators.panel import normalize_nan
 from shelfcast.sources.tables import OBJECT_FORECASTS
+from shelfcast.streaming.changelog import write_batch
 
 MATCH = ["retailer_id", "object_id", "date"]
 
@@ -56,24 +55,40 @@ def scores_from_sums(sums: DataFrame) -> DataFrame:
         per("sum_bias").alias("Bias"))
 
 
+def merge_batch(batch: DataFrame, batch_id: int, actuals: DataFrame, root: str) -> None:
+    """Store the ids and the per-model sums of one micro-batch's new forecasts."""
+    spark = batch.sparkSession
+    day = F.to_date("created_at")
+    fresh = (batch.withColumn("prediction", nan_to_null("prediction"))
+             .dropDuplicates(["forecast_id"]).withColumn("day", day)).persist()
+    try:
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        new = fresh
+        if batch_id > 0:
+            known = (spark.read.parquet(os.path.join(root, "seen"))
+                     .where((F.col("batch_id") < batch_id) & F.col("day").isin(days)))
+            new = fresh.join(known.select("forecast_id"), "forecast_id", "left_anti")
+        write_batch(running_sums(new, actuals), os.path.join(root, "sums"), batch_id)
+        write_batch(new.select("forecast_id", "day"), os.path.join(root, "seen"), batch_id)
+    finally:
+        fresh.unpersist()
+
+
 def run(spark: SparkSession, landing_dir: str, actuals: DataFrame, root: str,
-        max_files_per_trigger: int = 8, duplicate_horizon: str = "7 days",
-        timeout_seconds: int | None = None) -> DataFrame:
+        max_files_per_trigger: int = 8, timeout_seconds: int | None = None) -> DataFrame:
     """Score every submission file in ``landing_dir`` not yet seen; return the scores table."""
     act = normalize_nan(actuals).dropDuplicates().select(*MATCH, "units_sold")
     stream = (spark.readStream.schema(OBJECT_FORECASTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-    fresh = (stream.withColumn("prediction", nan_to_null("prediction"))
-             .withWatermark("created_at", duplicate_horizon)
-             .dropDuplicatesWithinWatermark(["forecast_id"]))
-    sums = running_sums(fresh, act)
-    out = os.path.join(root, "scores")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        scores_from_sums(batch).write.mode("overwrite").parquet(out)
-
-    query = (sums.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (stream.writeStream.foreachBatch(lambda batch, i: merge_batch(batch, i, act, root))
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_seconds)
-    return spark.read.parquet(out)
+    return result(spark, root)
+
+
+def result(spark: SparkSession, root: str) -> DataFrame:
+    """The current scores per model."""
+    sums = spark.read.parquet(os.path.join(root, "sums"))
+    names = [c for c in sums.columns if c not in ("model_name", "batch_id")]
+    return scores_from_sums(sums.groupBy("model_name").agg(*[F.sum(c).alias(c) for c in names]))

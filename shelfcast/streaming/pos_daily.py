@@ -72,12 +72,12 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         (new.withColumn("batch_id", F.lit(int(batch_id)))
          .withColumn("month", F.trunc("day", "month"))
          .write.mode("append").partitionBy("month").parquet(p["lines"]))
-        touched = new.select(F.col("STORENUMBER").alias("_store"), F.col("day").alias("_day")).distinct()
+        # from all valid lines, not only new ones: after a stop the lines may be stored already
+        touched = valid.select(F.col("STORENUMBER").alias("_store"), F.col("day").alias("_day")).distinct()
         everything = _stored_lines(spark, p["lines"], days).drop("batch_id", "month")
-        sales = daily_store_sales(everything)
-        fresh = sales.join(touched, sales["store"].eqNullSafe(touched["_store"])
-                           & (sales["day"] == touched["_day"]), "left_semi")
-        write_batch(fresh, p["daily"], batch_id)
+        affected = everything.join(touched, everything["STORENUMBER"].eqNullSafe(touched["_store"])
+                                   & (everything["day"] == touched["_day"]), "left_semi")
+        write_batch(daily_store_sales(affected), p["daily"], batch_id)
     finally:
         lines.unpersist()
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import metric_aggs
 from shelfcast.operators import features as feat
-from shelfcast.operators.models import fit_pooled, importance_table, score_pooled
+from shelfcast.operators.models import fit_pooled, importance_table, label_codes, with_codes
 from shelfcast.operators.panel import fill_grid
 
 FEW_TREES = {"maxIter": 15}
+ORDER = ["retailer_id", "object_id", "date"]
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +35,11 @@ def test_predictions_are_non_negative_repeatable_and_beat_naive(spark, rows):
     train = rows.where(F.col("date") < dt.date(2023, 6, 1))
     test = rows.where(F.col("date") >= dt.date(2023, 6, 1))
     numeric = feat.model_feature_columns()
-    m1 = fit_pooled(train, numeric, "units_sold", ["object_id", "category"], params=FEW_TREES)
-    m2 = fit_pooled(train, numeric, "units_sold", ["object_id", "category"], params=FEW_TREES)
-    p1 = score_pooled(m1, test, ["object_id", "category"])
-    p2 = score_pooled(m2, test, ["object_id", "category"])
+    p1 = fit_pooled(train, numeric, "units_sold", ORDER, params=FEW_TREES).predict(test)
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    p2 = fit_pooled(train.repartition(3), numeric, "units_sold", ORDER, params=FEW_TREES).predict(test)
+    spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     assert p1.where("prediction < 0").count() == 0
     assert p1.count() == test.count()
     key = ["object_id", "date"]
@@ -49,9 +51,23 @@ def test_predictions_are_non_negative_repeatable_and_beat_naive(spark, rows):
 
 def test_importances_are_normalized_and_ranked(spark, rows):
     numeric = feat.model_feature_columns()
-    m = fit_pooled(rows, numeric, "units_sold", params=FEW_TREES)
+    m = fit_pooled(rows, numeric, "units_sold", ORDER, params=FEW_TREES)
     imp = importance_table(m, spark, None).collect()
     assert sum(r.importance for r in imp) == pytest.approx(1.0)
     assert [r.rank for r in imp] == list(range(1, len(imp) + 1))
     assert all(a.importance >= b.importance for a, b in zip(imp, imp[1:]))
     assert len(importance_table(m, spark, 20).collect()) == min(20, len(imp))
+
+
+def test_codes_cover_all_rows_and_any_number_of_values(spark):
+    # made-up objects, more than 32, one of which is sold only after the training weeks
+    data = [("r", None if s == 3 else f"o{s:02d}", dt.date(2024, 1, 1) + dt.timedelta(days=7 * w), float(s + w))
+            for s in range(40) for w in range(6) if s != 1 or w > 3]
+    df = spark.createDataFrame(data, "retailer_id string, object_id string, date date, units_sold double")
+    codes = label_codes(df, ["object_id"])
+    coded = with_codes(df, codes, ["object_id"])
+    names = sorted({r[1] or "None" for r in data})
+    assert {r.object_id or "None": r.object_id_code for r in coded.collect()} == {n: float(i) for i, n in enumerate(names)}
+    train, test = coded.where("date < '2024-01-22'"), coded.where("date >= '2024-01-22'")
+    out = fit_pooled(train, ["object_id_code"], "units_sold", ORDER, params={"maxIter": 2}).predict(test)
+    assert out.count() == test.count() and out.where("prediction IS NULL").count() == 0

@@ -118,3 +118,40 @@ def test_forecast_scoring_counts_a_reloaded_forecast_once_across_restarts(spark)
         assert r.n_pairs == e.n_pairs
         for m in ("MAE", "RMSE", "MAPE", "sMAPE", "WAPE", "Bias"):
             assert (r[m] is None and e[m] is None) or abs(r[m] - e[m]) < 1e-9
+
+
+def test_replayed_pos_batches_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="pos-replay-")
+    batch = spark.createDataFrame(_pos_rows(), POS_LINES)
+    pos_daily.merge_batch(batch, 0, root)
+    first = sorted(map(str, pos_daily.result(spark, root).collect()))
+    pos_daily.merge_batch(batch, 0, root)
+    assert sorted(map(str, pos_daily.result(spark, root).collect())) == first and len(first) == 3
+
+
+def test_category_rows_count_however_late_and_once_when_replayed(spark):
+    root = tempfile.mkdtemp(prefix="cat-late-")
+    feed = lambda day, units: spark.createDataFrame(
+        [(day, Decimal(1), "Toys", Decimal(units), Decimal("1.5"))], STORE_CATEGORY_DAYS)
+    category_weekly.merge_batch(feed(dt.date(2024, 1, 3), 5), 0, root)
+    category_weekly.merge_batch(feed(dt.date(2024, 3, 20), 7), 1, root)
+    for _ in range(2):  # nine weeks late, and run again after a stop
+        category_weekly.merge_batch(feed(dt.date(2024, 1, 4), 100), 2, root)
+    got = {r.week: (r.rows, int(r.qty)) for r in category_weekly.result(spark, root).collect()}
+    assert got == {dt.date(2024, 1, 1): (2, 105), dt.date(2024, 3, 18): (1, 7)}
+
+
+def test_late_forecasts_are_scored_once(spark):
+    from shelfcast.sources.tables import OBJECT_FORECASTS
+    from shelfcast.streaming import forecast_scoring
+
+    root = tempfile.mkdtemp(prefix="fc-late-")
+    monday = dt.date(2024, 1, 1)
+    actuals = spark.createDataFrame([("r", "o", monday, 10.0)], "retailer_id string, object_id string, date date, units_sold double")
+    made_up = lambda i, day: spark.createDataFrame(
+        [(i, "m", monday, monday, "r", "o", 8.0, dt.datetime(2024, 1, day, 9))], OBJECT_FORECASTS)
+    for batch_id, (i, day) in enumerate([(1, 30), (2, 2), (2, 2), (1, 30)]):
+        forecast_scoring.merge_batch(made_up(i, day), batch_id, actuals, root)
+    forecast_scoring.merge_batch(made_up(2, 2), 1, actuals, root)
+    row = forecast_scoring.result(spark, root).first()
+    assert (row.n_pairs, row.MAE) == (2, 2.0)
