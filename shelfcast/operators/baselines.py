@@ -58,6 +58,14 @@ def _seasonal_value(step: Column, season_length: int) -> Column:
     return F.coalesce(F.try_element_at(F.col("_season"), idx), F.col("naive"))
 
 
+def model_columns(season_length: int = 52) -> list[Column]:
+    """The forecast of each baseline at the row's ``step``, from fitted states."""
+    return [F.col("naive").cast("double").alias("naive"),
+            _seasonal_value(F.col("step"), season_length).cast("double").alias("seasonal_naive"),
+            F.col("moving_average").cast("double").alias("moving_average"),
+            F.col("ses").cast("double").alias("ses")]
+
+
 def forecast_steps(fitted: DataFrame, keys: Sequence[str], horizon, season_length: int = 52,
                    models: Sequence[str] = BASELINE_MODELS, wide: bool = False) -> DataFrame:
     """Expand fitted baselines to steps ``1..horizon``.
@@ -70,13 +78,7 @@ def forecast_steps(fitted: DataFrame, keys: Sequence[str], horizon, season_lengt
     steps = F.when(h >= 1, F.sequence(F.lit(1), h)).otherwise(F.array().cast("array<int>"))
     stepped = fitted.select(*keys, "naive", "moving_average", "ses", "_season",
                             F.explode(steps).alias("step"))
-    wide_df = stepped.select(
-        *keys, F.col("step").cast("int").alias("step"),
-        F.col("naive").cast("double").alias("naive"),
-        _seasonal_value(F.col("step"), season_length).cast("double").alias("seasonal_naive"),
-        F.col("moving_average").cast("double").alias("moving_average"),
-        F.col("ses").cast("double").alias("ses"),
-    )
+    wide_df = stepped.select(*keys, F.col("step").cast("int").alias("step"), *model_columns(season_length))
     if wide:
         return wide_df.select(*keys, "step", *models)
     # a generator keeps the series partitioning (an unpivot would drop it)

@@ -62,11 +62,18 @@ def _optional(df: DataFrame, name: str | None, key: bool = False) -> Column:
     return c.cast("string")
 
 
-def harmonize(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One unified row per input row: nothing is dropped, merged or trimmed."""
-    date = parse_int_date(spec.date) if spec.integer_date else F.col(spec.date).cast("date")
+def feed_day(spec: FeedSpec) -> Column:
+    """The calendar day of a feed's row; NULL where the feed names no real day."""
+    return parse_int_date(spec.date) if spec.integer_date else F.col(spec.date).cast("date")
+
+
+def harmonize(df: DataFrame, spec: FeedSpec, keep_others: bool = False) -> DataFrame:
+    """One unified row per input row: nothing is dropped, merged or trimmed.
+
+    With ``keep_others`` the feed's columns that fill no unified role follow, unchanged.
+    """
     cols = [
-        date.alias("date"),
+        feed_day(spec).alias("date"),
         F.lit(spec.retailer).alias("retailer"),
         _key_text(F.col(spec.store).cast("decimal(38,0)")).alias("store"),
         _optional(df, spec.product, key=True).alias("product"),
@@ -77,8 +84,10 @@ def harmonize(df: DataFrame, spec: FeedSpec) -> DataFrame:
         _optional(df, spec.city).alias("city"),
         _optional(df, spec.state).alias("state"),
     ]
-    out = df.select(*cols)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in UNIFIED.fields])
+    used = set(vars(spec).values())
+    others = [F.col(c) for c in df.columns if c not in used] if keep_others else []
+    unified = [c.cast(f.dataType).alias(f.name) for c, f in zip(cols, UNIFIED.fields)]
+    return df.select(*unified, *others)
 
 
 def union_feeds(frames: list[DataFrame]) -> DataFrame:

@@ -91,6 +91,37 @@ def fill_grid(panel: DataFrame, keys: Sequence[str] = SERIES_KEYS, date: str = D
     return filled.select(*panel.columns)
 
 
+def spread_over(values: DataFrame, keys: Sequence[str], period: str, calendar: Column) -> DataFrame:
+    """Give every series a row for each period of the ``calendar`` array, NULL where it has none.
+
+    ``values`` has one row per series and period. Each series gathers its rows
+    into a map keyed by period, which holds at most one entry per period of the
+    calendar span, and expands to the calendar with a lookup. The grid is
+    generated after the last shuffle and needs no join; missing keys are
+    ordinary values.
+    """
+    columns = [c for c in values.columns if c not in (*keys, period)]
+    per_series = values.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct(period, F.struct(*columns)))).alias("_periods"))
+    grid = per_series.select(*keys, "_periods", F.explode(calendar).alias(period))
+    found = F.try_element_at(F.col("_periods"), F.col(period))
+    return grid.select(*keys, period, *[found[c].alias(c) for c in columns])
+
+
+def monthly_panel(raw: DataFrame, keys: Sequence[str] = SERIES_KEYS, date: str = DATE,
+                  target: str = TARGET) -> DataFrame:
+    """Roll a panel up to months, with a row per series and ``month`` of the whole table's span.
+
+    Identical rows count once, whatever weekday they are dated on. A row counts
+    wholly in the month of its date; a month without values is NULL.
+    """
+    rows = clean_panel(raw, keys, date, mondays_only=False)
+    monthly = rows.groupBy(*keys, F.trunc(date, "month").alias("month")).agg(F.sum(target).alias(target))
+    lo, hi = (F.trunc(date_bound(raw, date, how), "month") for how in ("min", "max"))
+    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("interval 1 month")))
+    return spread_over(monthly, keys, "month", months)
+
+
 def total_series(panel: DataFrame, date: str = DATE,
                  targets: Sequence[str] = (TARGET, "revenue")) -> DataFrame:
     """Collapse all series into one: per date the sum of each target, 0 when all are NULL."""

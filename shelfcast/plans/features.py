@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_weekday, sundays_between
 from shelfcast.operators import features as feat
-from shelfcast.operators.panel import (DATE, SERIES_KEYS, TARGET, date_bound, fill_grid,
+from shelfcast.operators.panel import (DATE, SERIES_KEYS, TARGET, date_bound, fill_grid, monthly_panel,
                                        normalize_nan, total_series as collapse)
 from shelfcast.plans.common import grid, object_weeks, panel
+from shelfcast.session import work_path
+from shelfcast.sources.sinks import write_parquet
 
 KEYS = list(SERIES_KEYS)
 ROW_KEYS = [*KEYS, DATE]
@@ -21,6 +23,13 @@ def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select(*ROW_KEYS, TARGET, *feat.lag_columns(TARGET, feat.WEEKLY_LAGS, KEYS, DATE))
 
 
+def monthly_object_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every series' monthly units, gaps filled, with lags of 1, 2, 3, 6 and 12 months."""
+    months = monthly_panel(object_weeks(spark, base_dir))
+    lagged = months.select(*KEYS, "month", TARGET, *feat.lag_columns(TARGET, feat.MONTHLY_LAGS, KEYS, "month"))
+    return write_parquet(lagged, out_dir or work_path(spark, "monthly_panel"))
+
+
 def rolling_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing mean, std, max and min of earlier weeks for windows of 4, 8 and 12 weeks."""
     g = grid(spark, base_dir)

@@ -13,7 +13,8 @@ from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import pos as pos_ops
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.harmonize import FEEDS, harmonize, union_feeds
-from shelfcast.operators.panel import date_bound, week_spine as spine_of
+from shelfcast.operators.quality import FEED_KEYS, feed_quality
+from shelfcast.operators.panel import date_bound, spread_over, week_spine as spine_of
 from shelfcast.plans.forecasting import backtest_pairs, holdout_forecasts
 from shelfcast.session import work_path
 from shelfcast.sources.sinks import read_csv, write_csv, write_parquet
@@ -40,6 +41,18 @@ def harmonize_sales_feeds(spark: SparkSession, base_dir: str, out_dir: str | Non
                          partition_by=["retailer"])
 
 
+def harmonize_with_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unified sales rows with every other column that their feed delivers."""
+    return union_feeds([harmonize(read_table(spark, base_dir, name), spec, keep_others=True)
+                        for name, spec in FEEDS.items()])
+
+
+def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated, conflicting, undated and incomplete rows of each raw feed, one row per feed."""
+    return union_feeds([feed_quality(read_table(spark, base_dir, name), spec, FEED_KEYS[name])
+                        for name, spec in FEEDS.items()])
+
+
 def unified_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the unified rows as CSV files with a header row and read them back."""
     path = out_dir or work_path(spark, "unified_sales_csv")
@@ -51,23 +64,15 @@ def weekly_panel(unified: DataFrame) -> DataFrame:
     """Gap-free weekly panel per (retailer, store, product, category) series.
 
     Daily rows are summed per series and Monday-labelled week (partial
-    aggregation before the shuffle). Each series then gathers its weekly
-    sums into a map keyed by week, which holds at most one entry per week of
-    the calendar span, and expands to every Monday between the earliest and
-    latest week over all feeds with a lookup. The grid, the largest table
-    here, is generated after the last shuffle and needs no join. Missing keys
-    are ordinary values.
+    aggregation before the shuffle). Each series then gets every Monday
+    between the earliest and latest week over all feeds. Missing keys are
+    ordinary values.
     """
     rows = unified.where(F.col("date").isNotNull()).withColumn("week", monday_of("date", 0))
     weekly = rows.groupBy(*SERIES, "week").agg(F.sum("qty_sold").alias("qty_sold"),
                                                 F.sum("net_sales").alias("net_sales"))
     lo, hi = date_bound(rows, "week", "min"), date_bound(rows, "week", "max")
-    per_series = weekly.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(
-        F.struct("week", F.struct("qty_sold", "net_sales")))).alias("_weeks"))
-    grid = per_series.select(*SERIES, "_weeks", F.explode(weekly_sequence(lo, hi)).alias("week"))
-    found = F.try_element_at(F.col("_weeks"), F.col("week"))
-    return grid.select(*SERIES, "week", found["qty_sold"].alias("qty_sold"),
-                       found["net_sales"].alias("net_sales"))
+    return spread_over(weekly, SERIES, "week", weekly_sequence(lo, hi))
 
 
 def weekly_sales_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,10 +12,13 @@ from shelfcast.operators.custom import DriftForecaster, series_forecasts
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, total_series
 from shelfcast.operators.pos import weekly_item_sales, with_day
+from shelfcast.operators.smoothing import holt_winters
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
                                         quantile_cutoff, quantile_cutoff_day)
 from shelfcast.plans.common import panel, panel_dates
+from shelfcast.session import work_path
+from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import read_table
 
 HORIZON = 13
@@ -182,8 +185,45 @@ def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select("model_name", F.col("fold").cast("int"), "train_end", "n_test", *METRICS)
 
 
+# The levels at which sales may be forecast, and the panel column that names their segments.
+LEVELS = {"retailer": "retailer_id", "object": "object_id", "category": "category", "region": "region"}
 
 
+def forecast_reliability_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the baselines forecast the totals of retailers, objects, categories and regions.
+
+    Each panel row counts in one segment of each level. The segments' weekly
+    totals are then backtested together, the level being part of the series key.
+    """
+    segments = F.inline(F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).alias("segment"))
+                                  for level, c in LEVELS.items()]))
+    rows = panel(spark, base_dir).select(DATE, TARGET, segments).where(F.col("segment").isNotNull())
+    totals = rows.groupBy("level", "segment", DATE).agg(F.coalesce(F.sum(TARGET), F.lit(0.0)).alias(TARGET))
+    pairs = backtest_pairs(totals, keys=["level", "segment"], dates=panel_dates(spark, base_dir))
+    scores = score(pairs, ["level", "segment", "model_name"], with_count="n_pairs")
+    return scores.select("level", "segment", "model_name", "n_pairs", "MAE", "WAPE", "Bias")
+
+
+def best_model_per_series_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each series' next 13 weeks as forecast by the baseline that backtests best on it.
+
+    Errors are compared at six decimals, so that rounding noise decides no tie.
+    A series without backtest rows takes the first model by name.
+    """
+    p, dates = panel(spark, base_dir), panel_dates(spark, base_dir)
+    errors = (score(backtest_pairs(p, dates=dates), [*KEYS, "model_name"])
+              .select(*KEYS, "model_name", F.round("MAE", 6).alias("MAE")))
+    ahead = baseline_forecasts(p, KEYS, DATE, TARGET, HORIZON, origin=date_bound(dates, DATE, "max"))
+    best = rank_by(ahead.join(errors, [*KEYS, "model_name"], "left"), "MAE", [*KEYS, "step"]).where("rank = 1")
+    return write_parquet(best.select(*KEYS, "step", DATE, "model_name", "MAE", "prediction"),
+                         out_dir or work_path(spark, "best_model_forecast"))
+
+
+def holt_winters_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every series with two seasons of history 13 weeks ahead, by trend and yearly season."""
+    last = date_bound(panel_dates(spark, base_dir), DATE, "max")
+    return holt_winters(panel(spark, base_dir), KEYS, DATE, TARGET, last, HORIZON)
+
 
 def _weekly_feed_forecast(weekly: DataFrame, keys: list[str], value: str, origin) -> DataFrame:
     """Baselines 13 weeks past ``origin`` on a weekly feed roll-up."""

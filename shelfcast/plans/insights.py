@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import weekly_sequence
 from shelfcast.operators import features as feat
 from shelfcast.operators.evaluation import rank_by
 from shelfcast.operators.ordering import global_rank
-from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound
+from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, spread_over
 from shelfcast.plans.common import grid, panel, panel_dates
 
 KEYS = list(SERIES_KEYS)
@@ -112,3 +113,32 @@ def stockout_weeks(spark: SparkSession, base_dir: str, window: int = 4,
     rows = g.select(*KEYS, DATE, TARGET, "inventory", trailing.alias("recent_mean"))
     hit = (F.col("inventory") < F.lit(cover) * F.col(TARGET)) & (F.col(TARGET) < F.col("recent_mean"))
     return rows.where(hit).withColumn("shortfall", F.col("recent_mean") - F.col(TARGET))
+
+
+def retailer_decomposition(spark: SparkSession, base_dir: str, season: int = 52) -> DataFrame:
+    """Each retailer's weekly units as trend, yearly season and residual.
+
+    The trend is the centred mean over a season, with half weights at its ends.
+    The season is the mean distance from the trend of weeks at the same place in
+    the year, shifted to sum to 0. Fewer than two seasons of weeks are an error.
+    Windows hold one retailer's weeks, so they grow with the calendar only.
+    """
+    dates = panel_dates(spark, base_dir)
+    lo, hi = date_bound(dates, DATE, "min"), date_bound(dates, DATE, "max")
+    weeks = panel(spark, base_dir).groupBy("retailer_id", DATE).agg(F.sum(TARGET).alias("total"))
+    half, t, n = season // 2, F.col("t"), F.datediff(hi, lo) / 7 + 1
+    enough = F.when(n >= 2 * season, True).otherwise(F.raise_error(F.lit("fewer than two seasons of weeks")))
+    totals = (spread_over(weeks, ["retailer_id"], DATE, weekly_sequence(lo, hi)).where(enough.cast("boolean"))
+              .select("retailer_id", DATE, F.coalesce("total", F.lit(0.0)).alias("total"),
+                      (F.datediff(DATE, lo) / 7).cast("int").alias("t")))
+    retailer = Window.partitionBy("retailer_id")
+    near = retailer.orderBy("t").rowsBetween(-half, half)
+    ends = (F.first("total").over(near) + F.last("total").over(near)) / 2
+    whole = (t >= half) & (t < n - half)
+    trend = totals.withColumn("trend", F.when(whole, (F.sum("total").over(near) - ends) / season))
+    place = Window.partitionBy("retailer_id", t % season)
+    above = trend.withColumn("above", F.avg(F.col("total") - F.col("trend")).over(place))
+    mean_above = F.avg(F.when(t < season, F.col("above"))).over(retailer)  # each place once
+    seasonal = above.withColumn("seasonal", F.col("above") - mean_above)
+    return seasonal.select("retailer_id", DATE, "total", "trend", "seasonal",
+                           (F.col("total") - F.col("trend") - F.col("seasonal")).alias("residual"))

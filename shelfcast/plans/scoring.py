@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRIC_NAMES
-from shelfcast.operators.evaluation import match_forecasts, rank_by, score
-from shelfcast.plans.common import object_weeks
+from shelfcast.operators.baselines import BASELINE_MODELS, fit_baselines, model_columns
+from shelfcast.operators.evaluation import match_forecasts, rank_by, score, stored_forecasts
+from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET
+from shelfcast.plans.common import object_weeks, panel
 from shelfcast.sources.tables import read_table
 
 
@@ -54,3 +56,27 @@ def error_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(valid).alias("n_pairs"))
     r = rank_by(s, "MAE", ["model_name"], ["retailer_id"])
     return r.select("model_name", "retailer_id", "MAE", "n_pairs", F.col("rank").cast("int"))
+
+
+def forecast_value_added(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each stored model's error is below that of each baseline from the same origin.
+
+    ``value_added`` is 1 minus the ratio of the mean absolute errors over the
+    weeks that both forecast; a model at or below 0 is no better than the baseline.
+    """
+    p = panel(spark, base_dir).select(*SERIES_KEYS, DATE, TARGET)
+    origin = [*SERIES_KEYS, "origin_date"]
+    ahead = F.datediff(DATE, "origin_date")
+    stored = (stored_forecasts(read_table(spark, base_dir, "object_forecasts"))
+              .where((ahead > 0) & (ahead % 7 == 0)).withColumn("step", (ahead / 7).cast("int"))
+              .join(p, [*SERIES_KEYS, DATE]))
+    history = p.join(stored.select(*origin).distinct(), list(SERIES_KEYS)).where(F.col(DATE) <= F.col("origin_date"))
+    fitted = fit_baselines(history, origin, DATE, TARGET)
+    both = stored.join(fitted, origin).select("model_name", TARGET, "prediction", *model_columns())
+    pairs = both.select("model_name", TARGET, "prediction", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("baseline"), F.col(m).alias("other")) for m in BASELINE_MODELS])))
+    errors = pairs.dropna(subset=[TARGET, "prediction", "other"]).groupBy("model_name", "baseline").agg(
+        F.count("*").alias("n_pairs"), F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("model_mae"),
+        F.avg(F.abs(F.col(TARGET) - F.col("other"))).alias("baseline_mae"))
+    ratio = F.col("model_mae") / F.col("baseline_mae")
+    return errors.withColumn("value_added", F.when(F.col("baseline_mae") != 0, 1 - ratio))

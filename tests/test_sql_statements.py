@@ -9,7 +9,7 @@ from tests.jobs import job
 
 # Jobs whose result is a large grid or whose statement is slow in DuckDB run on the small scale only.
 SMALL_ONLY = {"weekly_sales_panel", "pos_item_baseline_forecast", "harmonize_sales_feeds",
-              "unified_csv_export"}
+              "harmonize_with_source_columns", "unified_csv_export"}
 CASES = [(n, "sf0.001") for n in available_statements()] + \
     [(n, "odd") for n in available_statements() if n not in SMALL_ONLY]
 
