@@ -71,16 +71,14 @@ def holt_winters(history: DataFrame, keys: Sequence[str], date: str, target: str
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.full(pdf["_ago"].max() + 1, np.nan)
         x[len(x) - 1 - pdf["_ago"].to_numpy()] = pdf[target]
-        steps = np.arange(1, horizon + 1) if len(x) >= 2 * season else np.arange(0)
-        out = pd.DataFrame({"step": steps.astype(np.int32)})
-        if len(steps):
-            best = fit(x, season)
-            (level,), (trend,), (seasonal,), (sse,) = smooth(x, best[None, :], season)
-            ahead = level + steps * trend + seasonal[(len(x) + steps - 1) % season]
-            out = out.assign(prediction=np.maximum(0.0, ahead), alpha=best[0], beta=best[1], gamma=best[2], sse=sse)
-        out[date] = [pdf["_last"].iloc[0] + pd.Timedelta(weeks=int(h)) for h in steps]
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out.reindex(columns=schema.fieldNames())
+        if len(x) < 2 * season:
+            return pd.DataFrame({c: pd.Series(dtype=object) for c in schema.fieldNames()})
+        best, steps = fit(x, season), np.arange(1, horizon + 1)
+        (level,), (trend,), (seasonal,), (sse,) = smooth(x, best[None, :], season)
+        ahead = level + steps * trend + seasonal[(len(x) + steps - 1) % season]
+        return pd.DataFrame({
+            **{k: pdf[k].iloc[0] for k in keys}, "step": steps.astype(np.int32),
+            date: [pdf["_last"].iloc[0] + pd.Timedelta(weeks=int(h)) for h in steps],
+            "prediction": np.maximum(0.0, ahead), "alpha": best[0], "beta": best[1], "gamma": best[2], "sse": sse})
 
     return rows.groupBy(*keys).applyInPandas(forecast, schema)

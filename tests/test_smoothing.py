@@ -4,8 +4,9 @@ import datetime as dt
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from shelfcast.operators.smoothing import COARSE, fit, smooth
+from shelfcast.operators.smoothing import COARSE, fit, holt_winters, smooth
 from shelfcast.plans.forecasting import holt_winters_forecast
 from tests.conftest import data_dir
 
@@ -37,6 +38,16 @@ def test_error_equals_a_plain_loop_and_no_coarse_choice_is_better():
     assert plain_error(plain, *map(float, fit(x, 4)), 4) <= min(expected)
 
 
+def test_a_steady_series_continues_and_a_short_one_has_no_forecast(spark):
+    last = dt.date(2024, 1, 1)
+    rows = [("long", last - dt.timedelta(weeks=w), 7.0) for w in range(104)]
+    rows += [("short", last - dt.timedelta(weeks=w), 7.0) for w in range(103)]
+    history = spark.createDataFrame(rows, "k string, day date, units double")
+    found = holt_winters(history, ["k"], "day", "units", F.lit(last), horizon=2).orderBy("step").collect()
+    assert [(r.k, r.day, round(r.prediction, 9), r.sse) for r in found] == [
+        ("long", dt.date(2024, 1, 8), 7.0, 0.0), ("long", dt.date(2024, 1, 15), 7.0, 0.0)]
+
+
 def test_every_series_gets_thirteen_dated_steps(spark):
     rows = holt_winters_forecast(spark, data_dir("sf0.001")).collect()
     steps = {}
