@@ -192,13 +192,15 @@ def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
     return res.rows.withColumn("model_name", F.lit(name))
 
 
-def gbt_feature_importance(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
+def gbt_feature_importance(spark: SparkSession, base_dir: str, top: int = 20,
+                           params: dict | None = None) -> DataFrame:
     """The twenty most important features of the pooled boosted-tree model."""
-    res = gbt_quantile_split(spark, base_dir)
+    res = gbt_quantile_split(spark, base_dir, params=params)
     return importance_table(res.model, spark, top)
 
 
-def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              params: dict | None = None) -> DataFrame:
     """Train on the written feature table with a row-quantile split; accuracy per retailer.
 
     The feature table is written first and the model is trained from the
@@ -207,7 +209,7 @@ def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str |
     enable_checkpoints(spark)
     root = out_dir or work_path(spark, "advanced_model")
     rows = write_parquet(feature_rows(spark, base_dir), os.path.join(root, "features"))
-    res = _quantile_split_fit(spark, rows)
+    res = _quantile_split_fit(spark, rows, params=params)
     res.model.model.write().overwrite().save(os.path.join(root, "model"))
     importance_table(res.model, spark, 20).write.mode("overwrite").parquet(
         os.path.join(root, "importances"))

@@ -2,9 +2,13 @@
 
 import math
 
+import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.operators.splits import before_cutoff, quantile_cutoff
 from shelfcast.plans import forecasting, models
+from shelfcast.plans.common import grid
 from tests.conftest import data_dir
 
 SMALL = {"maxIter": 5}
@@ -31,3 +35,45 @@ def test_training_matrix_is_zero_filled_on_the_whole_grid(spark):
     numeric = [c for c in m.columns if c not in ("retailer_id", "object_id", "date")]
     nulls = m.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]).first()
     assert all(v == 0 for v in nulls)
+
+
+@pytest.fixture(scope="module")
+def later_rows(spark):
+    """Series and date of every grid row after the row-quantile date."""
+    g = grid(spark, data_dir("sf0.001"))
+    later = g.where(~before_cutoff("date", quantile_cutoff(g, 0.8, "date")))
+    return sorted((r.retailer_id, r.object_id, r.date) for r in later.collect())
+
+
+def _check_forecast(found, later_rows):
+    rows = found.collect()
+    assert sorted((r.retailer_id, r.object_id, r.date) for r in rows) == later_rows
+    assert all(r.prediction >= 0 for r in rows)
+
+
+def test_quantile_split_forecast_scores_every_later_row(spark, later_rows):
+    base = data_dir("sf0.001")
+    _check_forecast(models.gbt_quantile_split(spark, base, params=SMALL).rows, later_rows)
+    top = models.gbt_feature_importance(spark, base, top=5, params=SMALL)
+    assert 0 < top.count() <= 5
+
+
+def test_any_regressor_scores_the_same_rows(spark, later_rows):
+    forest = RandomForestRegressor(numTrees=3, maxDepth=3, seed=1)
+    found = models.gbt_forecast_custom(spark, data_dir("sf0.001"), forest, name="small_forest")
+    assert [r.model_name for r in found.select("model_name").distinct().collect()] == ["small_forest"]
+    _check_forecast(found, later_rows)
+
+
+def test_model_by_segment_scores_every_retailer(spark, later_rows):
+    scores = models.advanced_model_by_segment(spark, data_dir("sf0.001"), params=SMALL).collect()
+    assert {r.retailer_id for r in scores} == {retailer for retailer, _, _ in later_rows}
+    assert all(r.MAE is None or r.RMSE >= r.MAE >= 0 for r in scores)
+
+
+def test_rolling_backtest_has_the_baselines_folds(spark):
+    base = data_dir("sf0.001")
+    found = {r.fold: r for r in models.gbt_rolling_backtest(spark, base, params={"maxIter": 2}).collect()}
+    folds = {r.fold: r.train_end for r in forecasting.backtest_folds(spark, base).collect()}
+    assert {k: r.train_end for k, r in found.items()} == folds
+    assert all(r.n_test > 0 and r.RMSE >= r.MAE for r in found.values())
