@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,8 @@ from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import features as feat
 from shelfcast.operators.custom import pooled_fold_forecasts
 from shelfcast.operators.evaluation import score
-from shelfcast.operators.models import (CATEGORICAL, PooledModel, coded_name, fit_pooled, importance_table,
-                                        label_codes, with_codes)
+from shelfcast.operators.models import (CATEGORICAL, GBT_DEFAULTS, PooledModel, coded_name, fit_pooled,
+                                        importance_table, label_codes, with_codes)
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET
 from shelfcast.operators.splits import before_cutoff, latest_dates_start, numbered_dates, quantile_cutoff
 from shelfcast.operators.splits import backtest_folds as folds_of
@@ -28,6 +31,9 @@ KEYS = list(SERIES_KEYS)
 NUMERIC = feat.model_feature_columns()
 LAGS = [f"lag_{k}" for k in feat.WEEKLY_LAGS]
 
+# Settings that the search tries unless it is given others; the first are the defaults.
+CANDIDATES = ({}, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})
+
 # Fitted models by (session, inputs, job, parameters): several reports read
 # the same fitted model, and a fit is far costlier than scoring.
 _FITTED: dict = {}
@@ -240,3 +246,77 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
                           "prediction")
     return score(pairs, ["fold", "train_end"], with_count="n_test") \
         .select("fold", "train_end", "n_test", *METRIC_NAMES)
+
+
+def gbt_future_forecast(spark: SparkSession, base_dir: str, horizon: int = 13, out_dir: str | None = None,
+                        params: dict | None = None) -> DataFrame:
+    """Forecast every series for the ``horizon`` weeks after the panel's last one.
+
+    The model is fitted on the whole history and saved. It forecasts one week at a time, and
+    each forecast takes the place of the unknown sales in the features of the weeks after it.
+    Only the last year of each series is read for that. Series without any sales value have no
+    forecast. The forecasts are written and returned as read back.
+    """
+    enable_checkpoints(spark)
+    root = out_dir or work_path(spark, "future_forecast")
+    model = fit_pooled(feature_rows(spark, base_dir).where(_all_lags()), NUMERIC, TARGET, [*KEYS, DATE],
+                       params=params)
+    model.model.write().overwrite().save(os.path.join(root, "model"))
+
+    dates = panel_dates(spark, base_dir)
+    last = dates.agg(F.max(DATE)).first()[0]
+    history = grid(spark, base_dir).select(*KEYS, DATE, TARGET)
+    series = materialize(history.where(F.col(TARGET).isNotNull()).select(*KEYS).distinct())
+    recent = materialize(history.join(series, KEYS, "left_semi")
+                         .where(F.col(DATE) > F.date_sub(F.lit(last), 7 * max(feat.WEEKLY_LAGS))))
+    steps = []
+    for step in range(1, horizon + 1):
+        week = F.date_add(F.lit(last), 7 * step)
+        ahead = series.select(*KEYS, week.alias(DATE), F.lit(None).cast("double").alias(TARGET))
+        known = reduce(DataFrame.unionByName, [s.drop("step") for s in steps], recent)
+        rows = feat.add_series_features(known.unionByName(ahead), TARGET, KEYS, DATE).where(F.col(DATE) == week)
+        scored = model.predict(feat.add_calendar(rows, DATE, origin_from=dates))
+        steps.append(materialize(scored.select(*KEYS, DATE, F.col("prediction").alias(TARGET),
+                                               F.lit(step).alias("step"))))
+    forecasts = reduce(DataFrame.unionByName, steps).select(
+        *KEYS, "step", DATE, F.lit("gbt").alias("model_name"), F.col(TARGET).alias("prediction"))
+    return write_parquet(forecasts, os.path.join(root, "forecasts"))
+
+
+def tune_gbt_settings(spark: SparkSession, base_dir: str, candidates: Sequence[dict] = CANDIDATES,
+                      weeks: int = 12, model_dir: str | None = None, parallelism: int = 2) -> DataFrame:
+    """Compare boosted-tree settings on validation weeks and score the best on later test weeks.
+
+    ``candidates`` replace defaults of the regressor. Each is fitted on the weeks before the
+    validation weeks, up to ``parallelism`` at once. The one with the smallest mean absolute
+    error there is fitted again on all weeks before the test weeks, scored on those and saved.
+    One row per candidate; only the winner has a ``test_mae``.
+    """
+    enable_checkpoints(spark)
+    dates = panel_dates(spark, base_dir)
+    rows = materialize(feature_rows(spark, base_dir).where(_all_lags()))
+    test_start = latest_dates_start(dates, weeks, DATE)
+    validation_start = latest_dates_start(dates, 2 * weeks, DATE)
+
+    def fitted(settings: dict, before) -> PooledModel:
+        return fit_pooled(rows.where(F.col(DATE) < before), NUMERIC, TARGET, [*KEYS, DATE], params=settings)
+
+    def error(model: PooledModel, among: DataFrame) -> float | None:
+        return model.predict(among).agg(F.avg(F.abs(F.col("_actual") - F.col("prediction")))).first()[0]
+
+    scored = rows.withColumn("_actual", F.col(TARGET)).where(F.col(TARGET).isNotNull())
+    validation = scored.where((F.col(DATE) >= validation_start) & (F.col(DATE) < test_start))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        errors = list(pool.map(lambda c: error(fitted(c, validation_start), validation), candidates))
+    order = sorted(range(len(candidates)), key=lambda i: (errors[i] is None, errors[i] or 0.0, i))
+    winner = fitted(candidates[order[0]], test_start)
+    winner.model.write().overwrite().save(model_dir or work_path(spark, "tuned_model"))
+    test_error = error(winner, scored.where(F.col(DATE) >= test_start))
+
+    found = []
+    for i, settings in enumerate(candidates):
+        used = GBT_DEFAULTS | settings
+        found.append((i + 1, used["maxIter"], used["maxDepth"], used["stepSize"], used["subsamplingRate"],
+                      errors[i], test_error if i == order[0] else None, order.index(i) + 1))
+    return spark.createDataFrame(found, "candidate int, trees int, max_depth int, learning_rate double, "
+                                        "sampling double, validation_mae double, test_mae double, rank int")

@@ -1,8 +1,11 @@
 """Model jobs over the stored panel, with a small model for speed."""
 
+import datetime as dt
 import math
+import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -77,3 +80,44 @@ def test_rolling_backtest_has_the_baselines_folds(spark):
     folds = {r.fold: r.train_end for r in forecasting.backtest_folds(spark, base).collect()}
     assert {k: r.train_end for k, r in found.items()} == folds
     assert all(r.n_test > 0 and r.RMSE >= r.MAE for r in found.values())
+
+
+def _write_panel(spark, folder, units):
+    """A made-up panel of three series over 90 weeks, with ``units(series, week)`` sold."""
+    monday = dt.date(2022, 1, 3)
+    weeks = [("r", f"o{s}", monday + dt.timedelta(weeks=w), units(s, w)) for s in range(3) for w in range(90)]
+    stored = spark.read.parquet(os.path.join(data_dir("sf0.001"), "object_weeks.parquet")).schema
+    made = spark.createDataFrame(weeks, "retailer_id string, object_id string, date date, units_sold double")
+    made.select(*[F.col(f.name).cast(f.dataType) if f.name in made.columns
+                  else F.lit(None).cast(f.dataType).alias(f.name) for f in stored]
+                ).write.parquet(os.path.join(folder, "object_weeks.parquet"))
+    return monday + dt.timedelta(weeks=89)
+
+
+def test_future_forecast_continues_constant_sales_and_skips_series_without_any(spark, tmp_path):
+    last = _write_panel(spark, str(tmp_path), lambda s, w: None if s == 2 else 40.0)
+    out = str(tmp_path / "out")
+    # a series without sales has no complete lags, so the model never sees it
+    rows = models.gbt_future_forecast(spark, str(tmp_path), out_dir=out, params=SMALL).collect()
+    assert sorted((r.object_id, r.step, r.date) for r in rows) == [
+        (o, h, last + dt.timedelta(weeks=h)) for o in ("o0", "o1") for h in range(1, 14)]
+    assert all(math.isclose(r.prediction, 40.0, rel_tol=0.01) for r in rows)
+    assert PipelineModel.load(os.path.join(out, "model")).stages
+
+
+def test_search_ranks_by_validation_weeks_alone(spark, tmp_path):
+    candidates = [{"maxIter": 1, "maxDepth": 1}, {"maxIter": 4, "maxDepth": 3}]
+
+    def searched(name, test_sales):
+        folder = str(tmp_path / name)
+        _write_panel(spark, folder, lambda s, w: test_sales if w >= 78 else 10.0 + 20 * s + 15 * (w % 2))
+        found = models.tune_gbt_settings(spark, folder, candidates, model_dir=str(tmp_path / f"{name}-model"))
+        return found.orderBy("candidate").collect()
+
+    low, high = searched("low", 5.0), searched("high", 500.0)
+    assert [r.rank for r in low] == [r.rank for r in high] == [2, 1]
+    for a, b in zip(low, high):
+        assert math.isclose(a.validation_mae, b.validation_mae, rel_tol=1e-9)
+        assert (a.test_mae is None) == (a.rank != 1)
+    assert high[1].test_mae > low[1].test_mae
+    assert PipelineModel.load(str(tmp_path / "low-model")).stages
