@@ -4,7 +4,9 @@ The statistics of ordinary documents of one language and source form a cloud. It
 shape are the minimum-covariance-determinant estimate: those of the most concentrated three
 quarters of the documents, so that junk can't stretch them. The estimate starts from medians
 and quartile ranges and is refined by concentration steps, each a grouped sum over all rows.
-Documents too far from their cloud, by Mahalanobis distance, are rejected.
+Documents too far from their cloud, by Mahalanobis distance, are rejected. A source with too
+few documents for a cloud is held to that of its language, or of all documents where the
+language has too few as well.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 PRIOR_WORDS, PRIOR_CHARS = 30, 6
 # The least spread of each measure: natural variation even where a source shows none.
 LEAST_SPREAD = (0.5, 0.05, 0.05, 0.1, 0.1)
+# Fewer rows than this have no reliable cloud.
+LEAST_ROWS = 50
 
 
 def text_statistics(text: str) -> tuple[int, int, int, int, int]:
@@ -90,16 +94,49 @@ def _with_params(rows: DataFrame, params: DataFrame, by: Sequence[str]) -> DataF
     return rows.join(renamed, [rows[c].eqNullSafe(F.col(f"of_{c}")) for c in by], "left")
 
 
-def fit_clouds(measured: DataFrame, by: Sequence[str], share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Centre, inverse covariance and size of each group's cloud.
+def _widened(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row under its own group and all wider ones, which share only the first ``depth`` columns of ``by``."""
+    deep = rows.withColumn("depth", F.explode(F.array(*[F.lit(i) for i in range(len(by) + 1)])))
+    return deep.select(*[F.when(F.col("depth") > i, F.col(c)).alias(c) for i, c in enumerate(by)],
+                       *[c for c in deep.columns if c not in by])
 
-    ``measured`` has the group columns and ``stats``; it is read several times. Quantiles are
-    taken on a fine grid of values, so their state stays small however large a group is.
+
+def _large_enough(ordinary: DataFrame, by: Sequence[str], least_rows: int) -> DataFrame:
+    """For each ``group``, the narrowest group around it of ``least_rows`` rows, or all rows: ``cloud``."""
+    sizes = stored(ordinary.groupBy(*by).agg(F.count("*").alias("rows")), "group-sizes")
+    wider = _widened(sizes.withColumn("group", F.struct(*by)), by)
+    large = wider.groupBy(*by, "depth").agg(F.sum("rows").alias("rows")).where(
+        (F.col("rows") >= least_rows) | (F.col("depth") == 0)).drop("rows")
+    fitting = _with_params(wider, large.withColumn("large", F.lit(True)), [*by, "depth"]).where("large")
+    return stored(fitting.groupBy("group").agg(F.max(F.struct("depth", *by)).alias("cloud")), "group-clouds")
+
+
+def fit_clouds(measured: DataFrame, by: Sequence[str], share: float = 0.75, steps: int = 3,
+               least_rows: int = LEAST_ROWS) -> DataFrame:
+    """Centre, inverse covariance and size of the cloud that each group is held to.
+
+    That is the group's own one, or a wider group's if fewer than ``least_rows`` of its rows
+    pass the hard limits: groups widen by leaving out the last column of ``by``, then the one
+    before. ``measured`` has the group columns and ``stats``; it is read several times. Quantiles
+    are taken on a fine grid of values, so their state stays small however large a group is.
     """
+    ordinary = measured.where(~fails_limits(F.col("stats")))
+    chosen = _large_enough(ordinary, by, least_rows)
+    keys = [*by, "depth"]
+    wanted = chosen.select("cloud.*").distinct().withColumn("wanted", F.lit(True))
+    p = len(LEAST_SPREAD)
+    x = [F.col(f"x{i}") for i in range(p)]
+    points = ordinary.select(*by, *[v.alias(f"x{i}") for i, v in enumerate(_measures(F.col("stats")))])
+    rows = stored(_with_params(_widened(points, by), wanted, keys).where("wanted").select(*keys, *x), "cloud-points")
+    clouds = _fit(rows, keys, share, steps)
+    return stored(_with_params(chosen.select("group", "cloud.*"), clouds, keys).select(
+        "group.*", *[c for c in clouds.columns if c not in keys]), "clouds")
+
+
+def _fit(rows: DataFrame, by: Sequence[str], share: float, steps: int) -> DataFrame:
+    """The cloud of each group of ``rows``, which have a column for each measure."""
     p = len(LEAST_SPREAD)
     x = [F.col(f"x{i}") for i in range(p)]
-    rows = measured.where(~fails_limits(F.col("stats"))).select(
-        *by, *[v.alias(f"x{i}") for i, v in enumerate(_measures(F.col("stats")))])
     quartiles = [F.percentile(F.round(v * 64) / 64, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) for v in x]
     first = rows.groupBy(*by).agg(F.count("*").alias("n"), *[q.alias(f"q{i}") for i, q in enumerate(quartiles)])
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i])) for i in range(p)]
@@ -143,11 +180,11 @@ def fit_clouds(measured: DataFrame, by: Sequence[str], share: float = 0.75, step
 
 
 def judged(measured: DataFrame, clouds: DataFrame, by: Sequence[str], tail: float = 1e-7,
-           least_rows: int = 50) -> DataFrame:
+           least_rows: int = LEAST_ROWS) -> DataFrame:
     """Add ``base_failed``, ``distance`` (squared, null after a failed limit) and ``kept``.
 
-    A normal cloud has a share ``tail`` of its rows beyond the limit. Groups of fewer than
-    ``least_rows`` rows that pass the hard limits have no reliable cloud and reject nothing.
+    A normal cloud has a share ``tail`` of its rows beyond the limit. Only where fewer than
+    ``least_rows`` rows in all pass the hard limits is there no reliable cloud to reject by.
     """
     failed = fails_limits(F.col("stats"))
     distance = F.when(~failed, _squared_distance(_measures(F.col("stats"))) / F.col("stretch"))
@@ -178,6 +215,6 @@ def keep_good_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"),
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Judge every document against the others of its language and source."""
+    """Judge every document against the others of its language and source, or of a wider group if these are few."""
     verdict = judge_documents(read_table(spark, base_dir, "documents"))
     return verdict.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")

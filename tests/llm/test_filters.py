@@ -61,6 +61,16 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_junk_from_rare_sources_and_languages_is_rejected(spark):
+    rng = random.Random(5)
+    text = lambda end: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) + end for _ in range(80))
+    groups = [("en", f"s{i}") for i in range(40)] + [("en", None), ("fr", "rare"), (None, None), (None, "s0")]
+    rows = [(4 * i + k, text("$$$" if k == 3 and i >= 30 else ""), *group)  # made-up junk, one text in four
+            for i, group in enumerate(groups) for k in range(4)]
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == {r[0] for r in rows if "$" in r[1]}
+
+
 def test_every_row_is_judged(docs):
     got = quality_rules.judge_documents(docs)
     assert got.count() == docs.count() and got.where("kept IS NULL OR base_failed IS NULL").count() == 0
