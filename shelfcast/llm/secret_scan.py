@@ -6,7 +6,8 @@ so on) and three tests ask whether the characters could be random draws from it:
 uniformity, runs above and below the middle, and correlation of neighbours. Random strings
 have evenly spread p-values, ordinary ones have small ones. From the counts of all strings
 of like length and alphabet follows how many of those above a limit are ordinary; the limit
-is the lowest one that keeps their share under the accepted rate.
+is the lowest one that keeps their share under the accepted rate. Where there are few such
+strings, those of all lengths and alphabets together show how random ordinary ones can look.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ ALPHABETS = {"hex": DIGITS + "abcdef", "HEX": DIGITS + "ABCDEF", "base32": UPPER
              "base64": UPPER + LOWER + DIGITS + "+/", "base64url": UPPER + LOWER + DIGITS + "-_"}
 PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 LEAST_RANDOM, LEVELS = 20, 50  # characters that the tests need; steps of the p-values
+ENOUGH = 1000  # strings of a class that show by themselves how many of them are ordinary
 
 
 def _normal_tail(z: float) -> float:
@@ -106,23 +108,47 @@ def tested_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int
     return out
 
 
+def _above(seen: Counter, limit: int) -> int:
+    return sum(k for level, k in seen.items() if level >= limit)
+
+
+def _ordinary(seen: Counter, limit: int) -> float:
+    """About how many strings at ``limit`` or above are ordinary ones, by the counts of all levels.
+
+    Strings in the upper half of the levels are taken for random ones; twice their number is
+    that of all random ones, spread evenly over the levels. Those above the limit beyond that
+    are ordinary.
+    """
+    return max(0.0, _above(seen, limit) - 2 * _above(seen, LEVELS // 2) * (1 - limit / LEVELS))
+
+
+def _surely_ordinary(seen: Counter, limit: int) -> float:
+    """The same, but of few strings only what is more than one standard deviation of their number."""
+    chance = math.sqrt(_above(seen, limit)) if seen.total() < ENOUGH else 0
+    return max(0.0, _ordinary(seen, limit) - chance)
+
+
 def random_limits(tested: DataFrame, rate: float = 0.05) -> dict[str, int]:
     """For each class of strings, the lowest level that counts as random.
 
-    ``tested`` has ``class`` and ``level`` of every string. Strings in the upper half of the
-    levels are taken for random ones; twice their number is that of all random ones, spread
-    evenly over the levels. More strings than that above a limit are false discoveries. The
-    counts have at most ``LEVELS`` rows for each of a few dozen classes.
+    ``tested`` has ``class`` and ``level`` of every string. At most a share ``rate`` of what is
+    found may be ordinary strings. A class of fewer than ``ENOUGH`` strings can't always show
+    that by itself. It will also do if nothing in the class speaks against it, and ordinary
+    strings reach the limit no more often than in all classes together. The counts have at
+    most ``LEVELS`` rows for each of a few dozen classes.
     """
     counts = defaultdict(Counter)
     for row in tested.groupBy("class", "level").count().collect():
         counts[row["class"]][row["level"]] = row["count"]
+    together = sum(counts.values(), Counter())
     limits = {}
     for name, seen in counts.items():
-        random = 2 * sum(k for level, k in seen.items() if level >= LEVELS // 2)
         for limit in range(1, LEVELS // 2 + 1):
-            above = sum(k for level, k in seen.items() if level >= limit)
-            if above and above - random * (1 - limit / LEVELS) <= rate * above:
+            ordinary = _ordinary(seen, limit)
+            if seen.total() < ENOUGH:
+                usual = seen.total() / together.total() * _surely_ordinary(together, limit)
+                ordinary = min(ordinary, max(usual, _surely_ordinary(seen, limit)))
+            if _above(seen, limit) and ordinary <= rate * _above(seen, limit):
                 limits[name] = limit
                 break
     return limits

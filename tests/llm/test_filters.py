@@ -105,6 +105,18 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert all(clean[i] == ("key [SECRET] end" if i in found else text) for i, text in rows)
 
 
+def test_lone_random_strings_are_found(spark):
+    rng = random.Random(4)
+    rows = [(i, f"see chapter_{i:09d}_of_the_handbook_appendix now") for i in range(300)]
+    keys = ["".join(rng.choices(letters, k=k)) for letters in secret_scan.ALPHABETS.values() for k in (24, 50, 100, 200)]
+    docs = spark.createDataFrame(rows + [(1000 + i, f"key {key} end") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = [r.doc_id for r in secret_scan.find_secrets(docs).collect() if r.spans]
+    assert min(found) >= 1000 and len(found) >= 0.85 * len(keys)
+    for level in (3, 12, 24):  # nothing else to compare with
+        alone = spark.createDataFrame([("base326", level)], "class string, level int")
+        assert secret_scan.random_limits(alone)["base326"] <= 2
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     html = ["<p>é</p>", "", None, "a\r\n\r\nWARC/1.1\r\n\r\n", "<p>é</p>", "x" * 200_000, "", "<p>é</p>", "\n"]
     rows = [(50 - i, f"http://e/{i}\n" if i % 2 else None, h) for i, h in enumerate(html)] + [(46, None, "<p>é</p>")]
