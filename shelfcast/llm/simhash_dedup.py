@@ -20,7 +20,7 @@ from operator import or_
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,11 +167,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns."""
-    groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    others = stored(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("other")).distinct(),
-                    "near-duplicates")
-    return docs.join(others, docs[id_col] == others["other"], "left_anti")
+    """One row of each group of near duplicates in ``docs``, with all its columns.
+
+    It is a row with the group's smallest id. Rows are told apart by id and text, so that rows
+    that share an id but not a group each stay, and of repeated rows one does. Rows without an
+    id stay only if their group has no other.
+    """
+    body = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    mark = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), body.alias("body"))
+    prints = stored(fingerprints(docs.select(mark.alias("mark"), docs[text_col].alias("text")), shingle, "mark", "text"),
+                    "fingerprints")
+    nodes = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("mark").alias("first")), "fingerprint-nodes")
+    smallest = smallest_reachable(close_pairs(nodes.withColumn("fingerprint", F.col("node")), distance))
+    groups = stored(nodes.join(smallest, "node", "left").select(
+        "node", "first", F.coalesce("smallest", "node").alias("group")), "fingerprint-groups")
+    best = groups.join(groups.groupBy("group").agg(F.min("first").alias("best")), "group").select("node", "best")
+    rows = prints.join(best, prints["fingerprint"] == best["node"]).groupBy("mark").agg(
+        F.count("*").alias("copies"), F.max(F.col("mark") == F.col("best")).alias("stays"))
+    others = stored(rows.where("NOT stays OR copies > 1").select(
+        F.col("mark.id").alias("other"), F.col("mark.body").alias("other_body"), "stays"), "near-duplicates")
+
+    def same(others: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(others["other"]) & (body == others["other_body"])
+
+    repeated = others.where("stays")
+    once = (docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("row"), docs[id_col].alias("id"), body.alias("body"))
+            .groupBy("id", "body").agg(F.first("row").alias("row")).select("row.*"))
+    return docs.join(others, same(others), "left_anti").unionByName(once)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

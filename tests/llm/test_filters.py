@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfcast.llm import components, nearest_neighbours, quality_rules, secret_scan, simhash_dedup, warc_archive
+from shelfcast.llm import components, nearest_neighbours, quality_rules, secret_scan, simhash_dedup, substring_dedup, warc_archive
 from tests.conftest import data_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -190,10 +190,23 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(got) == len(rows)
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == {i: (p, want[i]) for i, p in prints.items()}
     kept = simhash_dedup.keep_one_of_each_group(docs)
-    assert {r.doc_id for r in kept.collect()} == set(want.values()) and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values())) and kept.columns == docs.columns
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choices("etaoinshrdlu", k=5)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (3, b, "x"), (3, c, "x"), (4, c, "x"), (None, b, "x"),
+            (None, d, "x"), (None, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = simhash_dedup.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (3, b), (3, c), (0, d)])
+    left = substring_dedup.keep_distinct_passages(kept)
+    assert sorted(r.text for r in left.collect()) == sorted([a, b, c, d])
+
+
 @pytest.mark.parametrize("scale", [1, 10**7])
 def test_close_pairs_are_complete(spark, monkeypatch, scale):
     """Every distance up to the limit is found, whatever thresholds a table's size leads to."""
