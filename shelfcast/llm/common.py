@@ -44,15 +44,24 @@ def map_texts(docs: DataFrame, fn: Callable[[list[str]], Sequence], columns: lis
 
 
 class Memo(dict):
-    """A function's answers by argument, forgotten all at once when ``limit`` are held."""
+    """A function's answers by argument, in bounded memory.
 
-    def __init__(self, fn: Callable, limit: int = 1_000_000):
+    All are forgotten when their arguments add up to ``limit`` characters, counting 8 for each answer
+    itself. Arguments over ``longest`` characters, such as whole texts without a space, are answered
+    anew each time.
+    """
+
+    def __init__(self, fn: Callable, limit: int = 12_000_000, longest: int = 64):
         super().__init__()
-        self.fn, self.limit = fn, limit
+        self.fn, self.limit, self.longest, self.held = fn, limit, longest, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if len(key) > self.longest:
+            return self.fn(key)
+        if self.held > self.limit:
             self.clear()
+            self.held = 0
+        self.held += 8 + len(key)
         value = self[key] = self.fn(key)
         return value
 
