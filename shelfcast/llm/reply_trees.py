@@ -5,7 +5,8 @@ of its own. Self-joins double the distance that every message sees up its tree:
 rounds it knows the message ``2**k`` steps above, and at last how deep it lies and what the
 scores above it add up to. The best leaves of each tree are picked by these, and the same
 links, taken from the longest to the shortest, enumerate each chosen path exactly once. So a
-chain of a million replies takes 20 joins, and every join is on single messages.
+chain of a million replies takes 20 joins, and every join is on single messages. Trees leave the
+rounds as soon as these span all their messages, so that a few deep ones don't slow the rest.
 
 Each turn is written as ``<turn role>``, its text and ``</turn>`` on lines of their own. Where a
 text holds one of these marks itself, a backslash goes before it and before any backslashes there,
@@ -15,6 +16,7 @@ which :func:`plain_text` takes away again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,7 +67,7 @@ def _doubled(links: DataFrame) -> DataFrame:
     above = links.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"),
                          F.col("total").alias("above"))
     return links.join(above, ["tree", "up"], "left").select(
-        "tree", "id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+        "tree", "size", "id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
         (F.col("total") + F.coalesce("above", F.lit(0.0))).alias("total"))
 
 
@@ -86,26 +88,34 @@ def branch_conversations(messages: DataFrame, branches: int = 1, learn_from: Seq
                    F.coalesce(F.nanvl("score", F.lit(0.0)), F.lit(0.0)).alias("score"))
     nodes = stored(messages.where("tree is not null and id is not null").groupBy("tree", "id")
                    .agg(F.min(row).alias("m")).select("tree", "id", "m.*"), "messages")
-    present = nodes.select("tree", F.col("id").alias("up"))
+    present = nodes.select("tree", F.col("id").alias("up"), F.lit(True).alias("known"))
+    sizes = stored(nodes.groupBy("tree").agg(F.count("*").alias("size")), "tree-sizes")
     links = stored(nodes.select("tree", "id", F.col("parent").alias("up"), "score")
-                   .join(present.withColumn("known", F.lit(True)), ["tree", "up"], "left")
-                   .select("tree", "id", F.when(F.col("known"), F.col("up")).alias("up"), F.lit(1).alias("steps"),
+                   .join(present, ["tree", "up"], "left").join(sizes, "tree")
+                   .select("tree", "size", "id", F.when(F.col("known"), F.col("up")).alias("up"), F.lit(1).alias("steps"),
                            F.col("score").alias("total")), "reply-links")
-    levels, n = [], links.count()
-    while 2 ** len(levels) <= n and links.where("up is not null").limit(1).count():
+    levels, settled = [], []
+    while links.where("up is not null").limit(1).count():
         levels.append(links.select("tree", F.col("id").alias("at"), "up").where("up is not null"))
         links = stored(_doubled(links), "reply-links")
+        spanned = F.col("size") <= 2 ** len(levels)
+        settled.append(links.where(spanned))
+        links = links.where(~spanned)
 
     answered = nodes.select("tree", F.col("parent").alias("id")).distinct()
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "id"))
-    paths = (links.where("up is null").join(answered, ["tree", "id"], "left_anti").withColumn("rank", rank)
-             .where(F.col("rank") <= branches)
-             .select("tree", "rank", F.col("id").alias("leaf"), F.col("id").alias("at"), F.col("steps").alias("place")))
+    best = stored(reduce(DataFrame.union, settled, links).where("up is null").join(answered, ["tree", "id"], "left_anti")
+                  .withColumn("rank", rank).where(F.col("rank") <= branches)
+                  .select("tree", "rank", F.col("id").alias("leaf"), F.col("id").alias("at"), F.col("steps").alias("place")),
+                  "best-branches")
+    paths = best.where(F.lit(False))
     for k, level in reversed(list(enumerate(levels))):
+        paths = paths.union(best.where((F.col("place") > 2**k) & (F.col("place") <= 2 ** (k + 1))))
         here = F.struct("at", "place")
         above = F.struct(F.col("up").alias("at"), (F.col("place") - 2**k).alias("place"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
         paths = paths.join(level, ["tree", "at"], "left").select("tree", "rank", "leaf", F.inline(both))
+    paths = paths.union(best.where("place = 1"))
 
     turn = F.struct("place", "role", "text")
     turns = F.sort_array(F.collect_list(turn))
