@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from shelfcast.plans import features, feeds, forecasting, insights, models, profiling, scoring, stress
+from shelfcast.plans import features, feeds, forecasting, hierarchy, insights, models, profiling, scoring, stress
 from shelfcast.session import build_session
 
-MODULES = (features, feeds, forecasting, insights, models, profiling, scoring, stress)
+MODULES = (features, feeds, forecasting, hierarchy, insights, models, profiling, scoring, stress)
 
 
 def jobs() -> dict:

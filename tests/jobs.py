@@ -1,8 +1,8 @@
 """Find a job function by name across the plan modules."""
 
-from shelfcast.plans import features, feeds, forecasting, insights, models, profiling, scoring, stress
+from shelfcast.plans import features, feeds, forecasting, hierarchy, insights, models, profiling, scoring, stress
 
-MODULES = (features, feeds, forecasting, insights, models, profiling, scoring, stress)
+MODULES = (features, feeds, forecasting, hierarchy, insights, models, profiling, scoring, stress)
 
 
 def job(name):
