@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import week_start
 from shelfcast.sources.tables import STORE_CATEGORY_DAYS
 from shelfcast.streaming.changelog import write_batch
+from shelfcast.streaming.progress import finish
 
 KEYS = ("store", "category", "week")
 
@@ -37,7 +38,7 @@ def run(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger:
     query = (stream.writeStream.foreachBatch(lambda batch, i: merge_batch(batch, i, root))
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_seconds)
+    finish(query, timeout_seconds)
     return result(spark, root)
 
 

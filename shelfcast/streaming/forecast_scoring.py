@@ -20,6 +20,7 @@ from shelfcast.functions.util import nan_to_null
 from shelfcast.operators.panel import normalize_nan
 from shelfcast.sources.tables import OBJECT_FORECASTS
 from shelfcast.streaming.changelog import write_batch
+from shelfcast.streaming.progress import finish
 
 MATCH = ["retailer_id", "object_id", "date"]
 
@@ -83,7 +84,7 @@ def run(spark: SparkSession, landing_dir: str, actuals: DataFrame, root: str,
     query = (stream.writeStream.foreachBatch(lambda batch, i: merge_batch(batch, i, act, root))
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_seconds)
+    finish(query, timeout_seconds)
     return result(spark, root)
 
 

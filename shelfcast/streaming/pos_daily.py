@@ -28,6 +28,7 @@ from shelfcast.functions.dates import parse_int_date
 from shelfcast.operators.pos import LINE_ID
 from shelfcast.sources.tables import POS_LINES
 from shelfcast.streaming.changelog import current, write_batch
+from shelfcast.streaming.progress import finish
 
 RESULT_KEYS = ("store", "day")
 
@@ -95,7 +96,7 @@ def run(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger:
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     query = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, root))
              .option("checkpointLocation", p["checkpoint"]).trigger(availableNow=True).start())
-    query.awaitTermination(timeout_seconds)
+    finish(query, timeout_seconds)
     return result(spark, root)
 
 

@@ -1,17 +1,22 @@
 """Streaming jobs over small made-up files: results equal the batch rules, also across restarts."""
 
 import datetime as dt
+import math
 import os
+import random
 import shutil
 import tempfile
 import time
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.pos import valid_lines
-from shelfcast.sources.tables import POS_LINES, STORE_CATEGORY_DAYS
-from shelfcast.streaming import category_weekly, pos_daily
+from shelfcast.sources.tables import OBJECT_WEEKS, POS_LINES, STORE_CATEGORY_DAYS
+from shelfcast.streaming import category_weekly, pos_daily, series_levels
+from shelfcast.streaming.progress import finish
 
 
 def _pos_rows():
@@ -155,3 +160,46 @@ def test_late_forecasts_are_scored_once(spark):
     forecast_scoring.merge_batch(made_up(2, 2), 1, actuals, root)
     row = forecast_scoring.result(spark, root).first()
     assert (row.n_pairs, row.MAE) == (2, 2.0)
+
+
+def test_live_forecasts_follow_late_and_repeated_weeks_across_restarts(spark, tmp_path):
+    rng = random.Random(8)
+    monday = dt.date(2024, 1, 1)
+    weeks = [("r", o, monday + dt.timedelta(weeks=w), rng.choice([None, math.nan, 3.0, 8.5, 20.0]))
+             for o in ("a", "b", "c") for w in range(20)] + [("r", "once", monday, 4.0), ("r", "never", monday, None)]
+    arriving = weeks + weeks[5:25] + [("r", "a", monday + dt.timedelta(days=2), 99.0)]  # some arrive again, one is off its Monday
+    rng.shuffle(arriving)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    fields = [OBJECT_WEEKS[c] for c in ("retailer_id", "object_id", "date", "units_sold")]
+    for part in range(3):
+        rows = spark.createDataFrame(arriving[part::3], StructType(fields))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        got = series_levels.run(spark, landing, root)
+        known = {w for w in arriving[part::3]} | (known if part else set())
+        expected = {}
+        for o in "a", "b", "c", "once":
+            series = sorted((d, y) for _, name, d, y in known if name == o and d.weekday() == 0 and y and y == y)
+            if series:
+                level, errors = series[0][1], []
+                for _, y in series[1:]:
+                    errors.append(level - y)
+                    level = 0.3 * y + 0.7 * level
+                mean = lambda v: pytest.approx(sum(v) / len(v)) if v else None
+                expected[o] = (series[-1][0], len(series), pytest.approx(level), mean([abs(e) for e in errors]), mean(errors))
+        assert {r.object_id: (r.last_date, r.weeks, r.prediction, r.MAE, r.Bias) for r in got.collect()} == expected
+
+
+def test_a_stream_that_runs_out_of_time_is_an_error():
+    class Endless:
+        stopped = False
+
+        def awaitTermination(self, timeout):
+            return False
+
+        def stop(self):
+            self.stopped = True
+
+    query = Endless()
+    with pytest.raises(TimeoutError, match="5 seconds"):
+        finish(query, 5)
+    assert query.stopped
