@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import weekly_sequence
 from shelfcast.operators import features as feat
 from shelfcast.operators.evaluation import rank_by
+from shelfcast.operators.level_shifts import level_shifts
 from shelfcast.operators.ordering import global_rank
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, spread_over
 from shelfcast.plans.common import grid, panel, panel_dates
@@ -142,3 +143,8 @@ def retailer_decomposition(spark: SparkSession, base_dir: str, season: int = 52)
     seasonal = above.withColumn("seasonal", F.col("above") - mean_above)
     return seasonal.select("retailer_id", DATE, "total", "trend", "seasonal",
                            (F.col("total") - F.col("trend") - F.col("seasonal")).alias("residual"))
+
+
+def demand_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each series' sales moved to a new level that lasted half a year or longer."""
+    return level_shifts(panel(spark, base_dir), KEYS, DATE, TARGET)
