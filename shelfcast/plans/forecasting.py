@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.metrics import METRIC_NAMES as METRICS
+from shelfcast.operators.arima import seasonal_arima
 from shelfcast.operators.baselines import baseline_forecasts
 from shelfcast.operators.custom import DriftForecaster, series_forecasts
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, total_series
 from shelfcast.operators.pos import weekly_item_sales, with_day
+from shelfcast.operators.regression import trend_season_holiday
 from shelfcast.operators.smoothing import holt_winters
 from shelfcast.operators.splits import (backtest_folds as folds_of, before_cutoff,
                                         last_date_before, latest_dates_start, numbered_dates,
@@ -225,6 +227,20 @@ def holt_winters_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return holt_winters(panel(spark, base_dir), KEYS, DATE, TARGET, last, HORIZON)
 
 
+def arima_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each series' next 13 weeks as a seasonal ARIMA model expects them, missing weeks allowed for."""
+    last = date_bound(panel_dates(spark, base_dir), DATE, "max")
+    return write_parquet(seasonal_arima(panel(spark, base_dir), KEYS, DATE, TARGET, last, HORIZON),
+                         out_dir or work_path(spark, "arima_forecast"))
+
+
+def trend_season_holiday_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each series' next 13 weeks as a sum of trend, yearly season and holiday effect."""
+    last = date_bound(panel_dates(spark, base_dir), DATE, "max")
+    return write_parquet(trend_season_holiday(panel(spark, base_dir), KEYS, DATE, TARGET, last, HORIZON),
+                         out_dir or work_path(spark, "trend_season_holiday_forecast"))
+
+
 def _weekly_feed_forecast(weekly: DataFrame, keys: list[str], value: str, origin) -> DataFrame:
     """Baselines 13 weeks past ``origin`` on a weekly feed roll-up."""
     fc = baseline_forecasts(weekly, keys, "week", value, HORIZON, origin=origin)

@@ -11,6 +11,7 @@ from shelfcast.operators.evaluation import rank_by
 from shelfcast.operators.level_shifts import level_shifts
 from shelfcast.operators.ordering import global_rank
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, date_bound, spread_over
+from shelfcast.operators.regression import sales_effects
 from shelfcast.plans.common import grid, panel, panel_dates
 
 KEYS = list(SERIES_KEYS)
@@ -148,3 +149,8 @@ def retailer_decomposition(spark: SparkSession, base_dir: str, season: int = 52)
 def demand_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each series' sales moved to a new level that lasted half a year or longer."""
     return level_shifts(panel(spark, base_dir), KEYS, DATE, TARGET)
+
+
+def price_promotion_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How price, promotions and the holiday season each change a series' sales."""
+    return sales_effects(panel(spark, base_dir), KEYS, DATE, TARGET, "price", "promo_flag")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators.baselines import BASELINE_MODELS, fit_baselines, model_columns
 from shelfcast.operators.evaluation import match_forecasts, rank_by, score, stored_forecasts
-from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET
+from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET, normalize_nan
+from shelfcast.operators.past_quantiles import quantiles_until
 from shelfcast.plans.common import object_weeks, panel
 from shelfcast.sources.tables import read_table
 
@@ -80,3 +81,24 @@ def forecast_value_added(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.abs(F.col(TARGET) - F.col("other"))).alias("baseline_mae"))
     ratio = F.col("model_mae") / F.col("baseline_mae")
     return errors.withColumn("value_added", F.when(F.col("baseline_mae") != 0, 1 - ratio))
+
+
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The range that each stored forecast's sales should fall into four times out of five.
+
+    It follows from how far off the same model was, as many weeks ahead, in what was known when the forecast was
+    made. ``covered`` tells whether sales did fall into it.
+    """
+    group = ["model_name", "days_ahead"]
+    actuals = normalize_nan(object_weeks(spark, base_dir)).dropDuplicates().select(
+        *SERIES_KEYS, DATE, F.col(TARGET).alias("actual"))
+    forecasts = (stored_forecasts(read_table(spark, base_dir, "object_forecasts"))
+                 .withColumn("days_ahead", F.datediff(DATE, "origin_date")).join(actuals, [*SERIES_KEYS, DATE], "left"))
+    ratios = forecasts.where("prediction > 0").select(*group, F.col(DATE).alias("day"), (F.col("actual") / F.col("prediction")).alias("value"))
+    ranges = quantiles_until(ratios, forecasts.select(*group, F.col("origin_date").alias("until")), group, [0.1, 0.9])
+    found = forecasts.join(ranges.withColumnRenamed("until", "origin_date"), [*group, "origin_date"], "left")
+    lower, upper = (F.col("prediction") * F.col("quantiles")[i] for i in (0, 1))
+    return (found.withColumn("lower", lower).withColumn("upper", upper)
+            .select("forecast_id", "model_name", *SERIES_KEYS, DATE, "prediction", "lower", "upper",
+                    F.when(F.col("lower").isNotNull() & F.col("actual").isNotNull(),
+                           F.col("actual").between(F.col("lower"), F.col("upper")).cast("int")).alias("covered")))
