@@ -11,12 +11,14 @@ from shelfcast.functions.dates import weekly_sequence
 from shelfcast.functions.util import safe_divide
 from shelfcast.functions.metrics import METRIC_NAMES
 from shelfcast.operators import pos as pos_ops
+from shelfcast.operators.baskets import baskets, frequent_groups
 from shelfcast.operators.evaluation import rank_by, score
 from shelfcast.operators.harmonize import FEEDS, harmonize, union_feeds
+from shelfcast.operators.history import daily_history, judged_rows
 from shelfcast.operators.quality import FEED_KEYS, feed_quality
 from shelfcast.operators.panel import date_bound, spread_over, week_spine as spine_of
 from shelfcast.plans.forecasting import backtest_pairs, holdout_forecasts
-from shelfcast.session import work_path
+from shelfcast.session import materialize, work_path
 from shelfcast.sources.sinks import read_csv, write_csv, write_parquet
 from shelfcast.sources.tables import UNIFIED, read_table
 
@@ -170,3 +172,31 @@ def feed_series_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = score(pairs, ["retailer", "model_name", "fold", "train_end"], with_count="n_test")
     return scores.select("retailer", "model_name", F.col("fold").cast("int"), "train_end", "n_test",
                          *METRIC_NAMES)
+
+
+def clean_sales_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one clean daily history of the three feeds, and the rows that can't be used with the reason.
+
+    The tables are ``history`` and ``quarantine`` in ``out_dir``; the history is returned as read back. Counted,
+    repeated and unusable rows must add up to the input, or the job fails.
+    """
+    root = out_dir or work_path(spark, "sales_history")
+    feeds = {name: read_table(spark, base_dir, name) for name in FEEDS}
+    judged = materialize(union_feeds([
+        judged_rows(feeds[name], spec, pos_ops.LINE_ID if name == "pos_lines" else ()).withColumn("feed", F.lit(name))
+        for name, spec in FEEDS.items()]))
+    usable = F.col("reason").isNull()
+    counted, repeated, unusable = judged.agg(
+        F.count_if(usable), F.coalesce(F.sum(F.when(usable, F.col("copies") - 1)), F.lit(0)),
+        F.coalesce(F.sum(F.when(~usable, F.col("copies"))), F.lit(0))).first()
+    delivered = sum(feed.count() for feed in feeds.values())
+    if counted + repeated + unusable != delivered:
+        raise RuntimeError(f"{counted} counted, {repeated} repeated and {unusable} unusable rows, but {delivered} were delivered")
+    aside = judged.where(~usable).select("feed", "reason", "delivered_date", "store", "product", "category", "quantity", "sales", "copies")
+    write_parquet(aside, f"{root}/quarantine", partition_by=["feed"])
+    return write_parquet(daily_history(judged), f"{root}/history", partition_by=["retailer"])
+
+
+def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All groups of items that at least one in a thousand baskets holds."""
+    return frequent_groups(baskets(read_table(spark, base_dir, "pos_lines")))
