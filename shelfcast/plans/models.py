@@ -34,6 +34,10 @@ LAGS = [f"lag_{k}" for k in feat.WEEKLY_LAGS]
 # Settings that the search tries unless it is given others; the first are the defaults.
 CANDIDATES = ({}, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})
 
+# Parts that a fit deals its rows to, and so its tasks. All model jobs take another number as
+# ``partitions``: more for more rows. The same number gives the same model on any cluster.
+PARTITIONS = 8
+
 # Fitted models by (session, inputs, job, parameters): several reports read
 # the same fitted model, and a fit is far costlier than scoring.
 _FITTED: dict = {}
@@ -120,20 +124,21 @@ class PooledForecast:
 
 
 def gbt_holdout(spark: SparkSession, base_dir: str, test_weeks: int = 12,
-                params: dict | None = None, model_dir: str | None = None) -> PooledForecast:
+                params: dict | None = None, model_dir: str | None = None,
+                partitions: int = PARTITIONS) -> PooledForecast:
     """Fit on weeks before the holdout and forecast each held-out week one step ahead."""
-    return _memo(spark, base_dir, f"holdout-{test_weeks}-{model_dir}", params,
-                 lambda: _gbt_holdout(spark, base_dir, test_weeks, params, model_dir))
+    return _memo(spark, base_dir, f"holdout-{test_weeks}-{model_dir}-{partitions}", params,
+                 lambda: _gbt_holdout(spark, base_dir, test_weeks, params, model_dir, partitions))
 
 
 def _gbt_holdout(spark: SparkSession, base_dir: str, test_weeks: int,
-                 params: dict | None, model_dir: str | None) -> PooledForecast:
+                 params: dict | None, model_dir: str | None, partitions: int) -> PooledForecast:
     enable_checkpoints(spark)
     rows = feature_rows(spark, base_dir).where(_all_lags())
     test_start = latest_dates_start(panel_dates(spark, base_dir), test_weeks, DATE)
     train = rows.where(F.col(DATE) < test_start)
     test = rows.where(F.col(DATE) >= test_start)
-    model = fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params, name="gbt")
+    model = fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params, name="gbt", partitions=partitions)
     model.model.write().overwrite().save(model_dir or work_path(spark, "gbt_holdout_model"))
     scored = model.predict(test)
     out = scored.select(*KEYS, DATE, F.col(TARGET).alias("actual"), "prediction",
@@ -141,51 +146,55 @@ def _gbt_holdout(spark: SparkSession, base_dir: str, test_weeks: int,
     return PooledForecast(out, model)
 
 
-def gbt_holdout_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def gbt_holdout_forecast(spark: SparkSession, base_dir: str, params: dict | None = None,
+                         partitions: int = PARTITIONS) -> DataFrame:
     """One pooled boosted-tree model forecasting the 12 held-out weeks one step ahead."""
-    return gbt_holdout(spark, base_dir).rows
+    return gbt_holdout(spark, base_dir, params=params, partitions=partitions).rows
 
 
-def model_comparison_leaderboard(spark: SparkSession, base_dir: str,
-                                 params: dict | None = None) -> DataFrame:
+def model_comparison_leaderboard(spark: SparkSession, base_dir: str, params: dict | None = None,
+                                 partitions: int = PARTITIONS) -> DataFrame:
     """Held-out accuracy of the four baselines and the boosted-tree model, by MAE."""
     pairs, _ = holdout_forecasts(panel(spark, base_dir), 12, dates=panel_dates(spark, base_dir))
     base = score(pairs, ["model_name"])
-    gbt = score(gbt_holdout(spark, base_dir, params=params).rows, ["model_name"])
+    gbt = score(gbt_holdout(spark, base_dir, params=params, partitions=partitions).rows, ["model_name"])
     return base.unionByName(gbt).select("model_name", *METRIC_NAMES) \
         .orderBy(F.col("MAE").asc_nulls_last(), "model_name")
 
 
-def _quantile_split_fit(spark: SparkSession, rows: DataFrame, regressor=None,
-                        params: dict | None = None, name: str = "gbt") -> PooledForecast:
+def _quantile_split_fit(spark: SparkSession, rows: DataFrame, regressor=None, params: dict | None = None,
+                        name: str = "gbt", partitions: int = PARTITIONS) -> PooledForecast:
     cutoff = quantile_cutoff(rows, 0.8, DATE)
     codes = materialize(label_codes(rows, CATEGORICAL))
     rows = with_codes(rows, codes)
     train = rows.where(before_cutoff(DATE, cutoff))
     test = rows.where(~before_cutoff(DATE, cutoff))
     features = [*NUMERIC, *map(coded_name, CATEGORICAL)]
-    model = fit_pooled(train, features, TARGET, [*KEYS, DATE], regressor=regressor, params=params, name=name)
+    model = fit_pooled(train, features, TARGET, [*KEYS, DATE], regressor=regressor, params=params, name=name,
+                       partitions=partitions)
     out = model.predict(test).select(*KEYS, DATE, F.col(TARGET).alias("actual"), "prediction")
     return PooledForecast(out, model, codes)
 
 
-def gbt_quantile_split(spark: SparkSession, base_dir: str, regressor=None,
-                       params: dict | None = None, name: str = "gbt") -> PooledForecast:
+def gbt_quantile_split(spark: SparkSession, base_dir: str, regressor=None, params: dict | None = None,
+                       name: str = "gbt", partitions: int = PARTITIONS) -> PooledForecast:
     """Fit on grid rows up to the 0.8 row-quantile date; score every later row."""
     enable_checkpoints(spark)
     if regressor is not None:
-        return _quantile_split_fit(spark, feature_rows(spark, base_dir), regressor, params, name)
-    return _memo(spark, base_dir, f"quantile-{name}", params,
-                 lambda: _quantile_split_fit(spark, feature_rows(spark, base_dir), None, params, name))
+        return _quantile_split_fit(spark, feature_rows(spark, base_dir), regressor, params, name, partitions)
+    return _memo(spark, base_dir, f"quantile-{name}-{partitions}", params,
+                 lambda: _quantile_split_fit(spark, feature_rows(spark, base_dir), None, params, name, partitions))
 
 
-def gbt_quantile_split_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def gbt_quantile_split_forecast(spark: SparkSession, base_dir: str, params: dict | None = None,
+                                partitions: int = PARTITIONS) -> DataFrame:
     """Pooled boosted-tree predictions for every grid row after the 0.8 row-quantile date."""
-    return gbt_quantile_split(spark, base_dir).rows
+    return gbt_quantile_split(spark, base_dir, params=params, partitions=partitions).rows
 
 
 def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
-                        params: dict | None = None, name: str | None = None) -> DataFrame:
+                        params: dict | None = None, name: str | None = None,
+                        partitions: int = PARTITIONS) -> DataFrame:
     """The pooled forecast with a caller-chosen Spark ML regressor (default: a random forest)."""
     if regressor is None:
         # all trees of a forest grow together; maxMemoryInMB bounds the split
@@ -194,19 +203,19 @@ def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
                                           featureSubsetStrategy="0.8", seed=42, maxMemoryInMB=64)
         name = name or "random_forest"
     name = name or type(regressor).__name__
-    res = gbt_quantile_split(spark, base_dir, regressor, params, name)
+    res = gbt_quantile_split(spark, base_dir, regressor, params, name, partitions)
     return res.rows.withColumn("model_name", F.lit(name))
 
 
-def gbt_feature_importance(spark: SparkSession, base_dir: str, top: int = 20,
-                           params: dict | None = None) -> DataFrame:
+def gbt_feature_importance(spark: SparkSession, base_dir: str, top: int = 20, params: dict | None = None,
+                           partitions: int = PARTITIONS) -> DataFrame:
     """The twenty most important features of the pooled boosted-tree model."""
-    res = gbt_quantile_split(spark, base_dir, params=params)
+    res = gbt_quantile_split(spark, base_dir, params=params, partitions=partitions)
     return importance_table(res.model, spark, top)
 
 
 def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                              params: dict | None = None) -> DataFrame:
+                              params: dict | None = None, partitions: int = PARTITIONS) -> DataFrame:
     """Train on the written feature table with a row-quantile split; accuracy per retailer.
 
     The feature table is written first and the model is trained from the
@@ -215,7 +224,7 @@ def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str |
     enable_checkpoints(spark)
     root = out_dir or work_path(spark, "advanced_model")
     rows = write_parquet(feature_rows(spark, base_dir), os.path.join(root, "features"))
-    res = _quantile_split_fit(spark, rows, params=params)
+    res = _quantile_split_fit(spark, rows, params=params, partitions=partitions)
     res.model.model.write().overwrite().save(os.path.join(root, "model"))
     importance_table(res.model, spark, 20).write.mode("overwrite").parquet(
         os.path.join(root, "importances"))
@@ -224,7 +233,7 @@ def advanced_model_by_segment(spark: SparkSession, base_dir: str, out_dir: str |
 
 def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
                          n_splits: int = 4, params: dict | None = None,
-                         parallelism: int = 4) -> DataFrame:
+                         parallelism: int = 4, partitions: int = PARTITIONS) -> DataFrame:
     """Refit the pooled model on each expanding fold; one-step-ahead accuracy per fold.
 
     The fold table (``n_splits`` rows) is collected because each fold is a
@@ -238,7 +247,7 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
     rows = materialize(rows.join(F.broadcast(numbered_dates(dates, DATE)), DATE))
 
     def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-        return fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params).predict(test)
+        return fit_pooled(train, NUMERIC, TARGET, [*KEYS, DATE], params=params, partitions=partitions).predict(test)
 
     scored = pooled_fold_forecasts(rows, folds, fit_predict, horizon=horizon,
                                    parallelism=parallelism)
@@ -249,7 +258,7 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
 
 
 def gbt_future_forecast(spark: SparkSession, base_dir: str, horizon: int = 13, out_dir: str | None = None,
-                        params: dict | None = None) -> DataFrame:
+                        params: dict | None = None, partitions: int = PARTITIONS) -> DataFrame:
     """Forecast every series for the ``horizon`` weeks after the panel's last one.
 
     The model is fitted on the whole history and saved. It forecasts one week at a time, and
@@ -260,7 +269,7 @@ def gbt_future_forecast(spark: SparkSession, base_dir: str, horizon: int = 13, o
     enable_checkpoints(spark)
     root = out_dir or work_path(spark, "future_forecast")
     model = fit_pooled(feature_rows(spark, base_dir).where(_all_lags()), NUMERIC, TARGET, [*KEYS, DATE],
-                       params=params)
+                       params=params, partitions=partitions)
     model.model.write().overwrite().save(os.path.join(root, "model"))
 
     dates = panel_dates(spark, base_dir)
@@ -284,7 +293,8 @@ def gbt_future_forecast(spark: SparkSession, base_dir: str, horizon: int = 13, o
 
 
 def tune_gbt_settings(spark: SparkSession, base_dir: str, candidates: Sequence[dict] = CANDIDATES,
-                      weeks: int = 12, model_dir: str | None = None, parallelism: int = 2) -> DataFrame:
+                      weeks: int = 12, model_dir: str | None = None, parallelism: int = 2,
+                      partitions: int = PARTITIONS) -> DataFrame:
     """Compare boosted-tree settings on validation weeks and score the best on later test weeks.
 
     ``candidates`` replace defaults of the regressor. Each is fitted on the weeks before the
@@ -299,7 +309,8 @@ def tune_gbt_settings(spark: SparkSession, base_dir: str, candidates: Sequence[d
     validation_start = latest_dates_start(dates, 2 * weeks, DATE)
 
     def fitted(settings: dict, before) -> PooledModel:
-        return fit_pooled(rows.where(F.col(DATE) < before), NUMERIC, TARGET, [*KEYS, DATE], params=settings)
+        return fit_pooled(rows.where(F.col(DATE) < before), NUMERIC, TARGET, [*KEYS, DATE], params=settings,
+                          partitions=partitions)
 
     def error(model: PooledModel, among: DataFrame) -> float | None:
         return model.predict(among).agg(F.avg(F.abs(F.col("_actual") - F.col("prediction")))).first()[0]

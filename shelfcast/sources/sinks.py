@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,7 +49,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` back with a declared schema."""
+    """Read CSV files written by :func:`write_csv` back with a declared schema.
+
+    The reader marks empty fields, which stand for NULL. The mark is made anew each time, so no text can equal it.
+    """
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("nullValue", "\u0000").option("emptyValue", "")
+            .option("nullValue", uuid.uuid4().hex).option("emptyValue", "")
             .option("mode", "FAILFAST").csv(path))

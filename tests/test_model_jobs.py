@@ -31,6 +31,20 @@ def test_comparison_keeps_the_baseline_rows_and_adds_the_model(spark):
     assert maes == sorted(maes)
 
 
+def test_partitions_decide_a_fit_and_shuffle_settings_do_not(spark, monkeypatch):
+    used, plain = [], models.fit_pooled
+    monkeypatch.setattr(models, "fit_pooled", lambda *a, **k: used.append(k["partitions"]) or plain(*a, **k))
+    monkeypatch.setattr(models, "_FITTED", {})
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for shuffles in ("3", "20"):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        models._FITTED.clear()
+        rows = models.gbt_holdout_forecast(spark, data_dir("sf0.001"), params={"maxIter": 2}, partitions=5)
+        found.append(sorted((r.retailer_id, r.object_id, r.date, r.prediction) for r in rows.collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [5, 5] and found[0] == found[1]
+
+
 def test_training_matrix_is_zero_filled_on_the_whole_grid(spark):
     base = data_dir("sf0.001")
     m = models.training_matrix(spark, base)

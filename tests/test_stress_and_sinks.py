@@ -64,7 +64,7 @@ def test_anomalies_are_never_negative(spark):
 
 def test_csv_round_trip_keeps_text_byte_for_byte(spark):
     # made-up values chosen to break naive CSV handling
-    text = [" lead", "trail ", 'quo"te', "com,ma", "new\nline", "ünïcödé", "UPPER ", "", "back\\slash", None]
+    text = [" lead", "trail ", 'quo"te', "com,ma", "new\nline", "ünïcödé", "UPPER ", "", "back\\slash", "\u0000", "\r\n", None]
     rows = [(dt.date(2024, 1, 1), "DG", str(i), t, float(i), None, t, t, t, t) for i, t in enumerate(text)]
     df = spark.createDataFrame(rows, UNIFIED)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
