@@ -9,8 +9,7 @@ shuffle (none when the panel is already partitioned by its series keys).
 Features over other groupings (a retailer's weekly total, an object's
 mean and deviation, a category's mean lag) are computed as grouped
 aggregates with map-side partial aggregation and joined back; adaptive
-execution broadcasts those small aggregates once their size is known and
-splits skewed partitions otherwise. A window over such a grouping would put a
+execution broadcasts those small aggregates once their size is known. A window over such a grouping would put a
 whole hot retailer or category into one task.
 """
 
