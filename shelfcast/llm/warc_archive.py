@@ -46,9 +46,13 @@ def _lines(*fields: tuple[str, Column]) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, written: dt.datetime | None = None, least_bytes: int = 0,
-                   id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+                   id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                   records_per_file: int = 10_000) -> None:
     """Write one record per row of ``pages`` to gzipped archives under ``path``.
 
+    An archive has ``records_per_file`` records at most. It is read by one task and must stay below 2 GB as
+    stored, so choose fewer for very large pages.
+
     Null payloads count as empty. Payloads of fewer than ``least_bytes`` bytes are always
     stored in full. Rows that repeat the id that keeps a payload keep it too; a row without an
     id never does, unless no row with an equal payload has one. Other columns are left out.
@@ -82,7 +86,7 @@ def write_archives(pages: DataFrame, path: str, written: dt.datetime | None = No
         ("Content-Length", F.octet_length(block).cast("string")))
     records = rows.select(F.concat(F.lit("WARC/1.1\r\n"), headers, F.lit(END), block).alias("value"))
     (records.write.mode("errorifexists").option("compression", "gzip").option("lineSep", END)
-     .option("maxRecordsPerFile", 10_000).text(path))
+     .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -115,21 +119,54 @@ def read_records(archive: bytes) -> Iterator[tuple]:
                    payload.decode() if kind == "response" else None)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives under ``path``, with payloads checked against their digests."""
+def in_batches(records: Iterable[tuple], most_bytes: int) -> Iterator[list[tuple]]:
+    """Lists of records whose payloads have ``most_bytes`` together, or a single record."""
+    batch, size = [], 0
+    for record in records:
+        if batch and size + record[1] > most_bytes:
+            yield batch
+            batch, size = [], 0
+        batch.append(record)
+        size += record[1]
+    if batch:
+        yield batch
+
+
+def read_archives(spark: SparkSession, path: str, batch_bytes: int = 1 << 25) -> DataFrame:
+    """Every record of the archives under ``path``, with payloads checked against their digests.
+
+    Records are unpacked one by one and passed on in batches of about ``batch_bytes``, so memory doesn't grow
+    with what an archive holds unpacked. Revisits have no payload; see :func:`restored_pages`.
+    """
     names = [field.split()[0] for field in COLUMNS.split(", ")]
     types = [pa.int64() if field.endswith("long") else pa.string() for field in COLUMNS.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                if records := list(read_records(archive.as_py())):
+                for records in in_batches(read_records(archive.as_py()), batch_bytes):
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records), types)],
                                                      names=names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, COLUMNS)
 
 
+def restored_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id``, ``url`` and ``payload`` of every record, revisits with the payload of the page they refer to.
+
+    Payloads that pages share are written once more for the join, so that it can be split where one page has
+    very many revisits.
+    """
+    records = read_archives(spark, path)
+    again = records.where("record_type = 'revisit'").select("page_id", "url", "refers_to", "payload_digest")
+    asked = again.select(F.col("refers_to").alias("page_id"), "payload_digest").distinct()
+    owners = stored(records.where("record_type = 'response'").select("page_id", "payload_digest", "payload")
+                    .dropDuplicates(["page_id", "payload_digest"]).join(asked, ["page_id", "payload_digest"], "left_semi")
+                    .withColumnRenamed("page_id", "refers_to"), "shared-payloads")
+    return (records.where("record_type = 'response'").select("page_id", "url", "payload")
+            .unionByName(again.join(owners, ["refers_to", "payload_digest"], "left").select("page_id", "url", "payload")))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages with each payload once, and list the records read back."""
     path = work_path(spark, "archives")

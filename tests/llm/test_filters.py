@@ -136,11 +136,19 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
             want.append((page, len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(),
                          "revisit" if again else "response", first if again else None, None if again else h or ""))
         assert sorted(map(str, want)) == sorted(str((*r[:5], r.payload)) for r in got)
+        restored = [(r.page_id, r.payload) for r in warc_archive.restored_pages(spark, path).collect()]
+        assert sorted(map(str, restored)) == sorted(str((page, h or "")) for page, _, h in rows)
     path = str(tmp_path / "none")
     warc_archive.write_archives(pages.limit(0), path)
     assert warc_archive.read_archives(spark, path).count() == 0
 
 
+def test_records_are_passed_on_in_bounded_batches():
+    records = [(i, size) for i, size in enumerate([5, 5, 1, 30, 4, 6])]
+    assert list(warc_archive.in_batches(iter(records), 10)) == [records[:2], records[2:3], records[3:4], records[4:]]
+    assert list(warc_archive.in_batches([], 10)) == []
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 16)).astype(np.float32)
