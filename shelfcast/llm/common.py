@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.session import work_path
 
+_written: ContextVar[list[str]] = ContextVar("tables written by the running step")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -74,5 +77,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
+    _written.get([]).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``step`` returns like :func:`stored`, then delete all tables that ``step`` stored on its way."""
+    made: list[str] = []
+
+    def run() -> DataFrame:
+        _written.set(made)
+        return step()
+
+    try:
+        return stored(copy_context().run(run), name)
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

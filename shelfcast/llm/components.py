@@ -9,8 +9,12 @@ from shelfcast.llm.common import stored
 
 
 def _towards_smallest(links: DataFrame, among: DataFrame) -> DataFrame:
-    """Link each neighbour in ``links`` (a, b) to the smallest of a and its neighbours in ``among``."""
-    least = among.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
+    """Link each neighbour in ``links`` (a, b) to the smallest of a and its neighbours in ``among``.
+
+    The smallest ones are written first, since Spark splits a node with very many links only in joins of
+    tables, not in those of an aggregate on the same key.
+    """
+    least = stored(among.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m")), "least-neighbours")
     return links.join(least, links["a"] == least["of"]).select("b", F.least("a", "m").alias("m"))
 
 
@@ -27,8 +31,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_smallest(both.where("b > a"), both).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = stored(larger.distinct(), "links")
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         links = stored(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

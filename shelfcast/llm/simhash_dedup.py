@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.llm.common import map_texts, stored
+from shelfcast.llm.common import map_texts, settled, stored
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.sources.tables import read_table
 
@@ -157,11 +157,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
     one gets a group only through others. Repeated rows are kept.
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    nodes = stored(prints.where(F.col(id_col).isNotNull()).groupBy("fingerprint")
-                   .agg(F.min(id_col).cast("long").alias("node")), "fingerprint-nodes")
-    smallest = smallest_reachable(close_pairs(nodes, distance))
-    groups = nodes.join(smallest, "node", "left").select(
-        F.col("fingerprint").alias("f"), F.coalesce("smallest", "node").alias("component_id"))
+
+    def linked() -> DataFrame:
+        nodes = stored(prints.where(F.col(id_col).isNotNull()).groupBy("fingerprint")
+                       .agg(F.min(id_col).cast("long").alias("node")), "fingerprint-nodes")
+        smallest = smallest_reachable(close_pairs(nodes, distance))
+        return nodes.join(smallest, "node", "left").select(
+            F.col("fingerprint").alias("f"), F.coalesce("smallest", "node").alias("component_id"))
+
+    groups = settled(docs.sparkSession, linked, "fingerprint-groups")
     return prints.join(groups, prints["fingerprint"] == groups["f"], "left").drop("f")
 
 
@@ -175,17 +179,24 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4,
     """
     body = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
     mark = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), body.alias("body"))
-    prints = stored(fingerprints(docs.select(mark.alias("mark"), docs[text_col].alias("text")), shingle, "mark", "text"),
-                    "fingerprints")
-    nodes = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("mark").alias("first")), "fingerprint-nodes")
-    smallest = smallest_reachable(close_pairs(nodes.withColumn("fingerprint", F.col("node")), distance))
-    groups = stored(nodes.join(smallest, "node", "left").select(
-        "node", "first", F.coalesce("smallest", "node").alias("group")), "fingerprint-groups")
-    best = groups.join(groups.groupBy("group").agg(F.min("first").alias("best")), "group").select("node", "best")
-    rows = prints.join(best, prints["fingerprint"] == best["node"]).groupBy("mark").agg(
-        F.count("*").alias("copies"), F.max(F.col("mark") == F.col("best")).alias("stays"))
-    others = stored(rows.where("NOT stays OR copies > 1").select(
-        F.col("mark.id").alias("other"), F.col("mark.body").alias("other_body"), "stays"), "near-duplicates")
+
+    def members() -> DataFrame:
+        """Rows that go, and those that stay once although they are repeated."""
+        prints = stored(fingerprints(docs.select(mark.alias("mark"), docs[text_col].alias("text")), shingle, "mark",
+                                     "text"), "fingerprints")
+        nodes = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("mark").alias("first")),
+                       "fingerprint-nodes")
+        smallest = smallest_reachable(close_pairs(nodes.withColumn("fingerprint", F.col("node")), distance))
+        groups = stored(nodes.join(smallest, "node", "left").select(
+            "node", "first", F.coalesce("smallest", "node").alias("group")), "fingerprint-groups")
+        firsts = stored(groups.groupBy("group").agg(F.min("first").alias("best")), "group-firsts")
+        best = stored(groups.join(firsts, "group").select("node", "best"), "best-of-groups")
+        rows = prints.join(best, prints["fingerprint"] == best["node"]).groupBy("mark").agg(
+            F.count("*").alias("copies"), F.max(F.col("mark") == F.col("best")).alias("stays"))
+        return rows.where("NOT stays OR copies > 1").select(
+            F.col("mark.id").alias("other"), F.col("mark.body").alias("other_body"), "stays")
+
+    others = settled(docs.sparkSession, members, "near-duplicates")
 
     def same(others: DataFrame) -> Column:
         return docs[id_col].eqNullSafe(others["other"]) & (body == others["other_body"])
