@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import stored
+from shelfcast.llm.common import settled, stored
 from shelfcast.llm.fm_index import repeated_intervals
 from shelfcast.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def _candidates(rows: DataFrame, window: int) -> DataFrame:
     schema = f"id {kind}, body_of long, key long, body long, start int, size int, again boolean"
     found = stored(rows.mapInArrow(run, schema), "stretches")
     often = found.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("n"), F.max("again").alias("again"))
-    often = often.where("n > 1 OR again").select("k")
+    often = stored(often.where("n > 1 OR again").select("k"), "frequent-keys")  # so that a join can split a hot key
     return stored(found.join(often, found["key"] == often["k"], "left_semi"), "repeated-keys")
 
 
@@ -157,12 +157,24 @@ def repeated_parts(texts: DataFrame, window: int, shard_words: int, most_stretch
             .select("key", "body", "copies", words.alias("w"))
             .select("key", "body", "copies", F.posexplode(F.transform(
                 F.sequence(F.lit(1), F.size("w") - window + 1), lambda i: F.sha1(F.array_join(F.slice("w", i, window), " ").cast("binary")))).alias("begin", "seen")))
-    often = each.groupBy(F.col("seen").alias("s")).agg(F.sum("copies").alias("n")).where("n > 1")
+    often = stored(each.groupBy(F.col("seen").alias("s")).agg(F.sum("copies").alias("n")).where("n > 1"), "frequent-windows")
     counted = each.join(often, each["seen"] == often["s"], "left_semi").select(
         "key", "body", "begin", (F.col("begin") + window).alias("end"))
     return searched.unionByName(counted)
 
 
+def _repeated_ranges(rows: DataFrame, window: int, shard_words: int, most_stretches: int) -> DataFrame:
+    """The word ranges to remove from each text that has any: ``of``, ``of_text`` and ``ranges``."""
+    candidates = _candidates(rows, window)
+    parts = stored(repeated_parts(_texts(rows, candidates), window, shard_words, most_stretches).groupBy(
+        F.col("key").alias("k"), F.col("body").alias("b")).agg(F.collect_set(F.struct("begin", "end")).alias("parts")), "repeated-parts")
+    return (candidates.join(parts, (candidates["key"] == parts["k"]) & (candidates["body"] == parts["b"]))
+            .select("id", "body_of", "start", F.inline("parts"))
+            .groupBy(F.col("id").alias("of"), F.col("body_of").alias("of_text"))
+            .agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"),
+                                        (F.col("start") + F.col("end")).alias("end"))).alias("ranges")))
+
+
 def without(text: str, ranges: list[dict] | None) -> tuple[int, int, str]:
     """Number of words, number of those in ``ranges``, and the text without the latter."""
     raw = text.encode()
@@ -187,15 +199,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     ``n_words``, ``n_removed`` and ``kept``, the remaining text with the white space after
     each kept word. Null texts have no words, and repeated rows are copies of each other.
     """
-    rows = _rows(docs, id_col, text_col)
-    candidates = _candidates(rows, window)
-    parts = stored(repeated_parts(_texts(rows, candidates), window, shard_words, most_stretches).groupBy(
-        F.col("key").alias("k"), F.col("body").alias("b")).agg(F.collect_set(F.struct("begin", "end")).alias("parts")), "repeated-parts")
-    ranges = (candidates.join(parts, (candidates["key"] == parts["k"]) & (candidates["body"] == parts["b"]))
-              .select("id", "body_of", "start", F.inline("parts"))
-              .groupBy(F.col("id").alias("of"), F.col("body_of").alias("of_text"))
-              .agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"),
-                                          (F.col("start") + F.col("end")).alias("end"))).alias("ranges")))
+    ranges = settled(docs.sparkSession, lambda: _repeated_ranges(
+        _rows(docs, id_col, text_col), window, shard_words, most_stretches), "repeated-ranges")
     text = F.coalesce(docs[text_col], F.lit(""))
     whole = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(text).alias("body_of"), text.alias("text"))
     joined = whole.join(ranges, whole["id"].eqNullSafe(ranges["of"]) & (whole["body_of"] == ranges["of_text"]), "left")
