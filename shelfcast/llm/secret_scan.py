@@ -98,9 +98,12 @@ def tested_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int
 
     A class is an alphabet and a length to the nearest power of two below.
     """
-    out = []
+    out, ahead, covered = [], 0, 0  # secrets begun so far, and where the longest of them ends
     for run in LONG_RUN.finditer(text):
-        if any(a < run.end() and run.start() < b for a, _, b in known):
+        while ahead < len(known) and known[ahead][0] < run.end():
+            covered = max(covered, known[ahead][2])
+            ahead += 1
+        if covered > run.start():
             continue
         if tested := randomness(run[0]):
             level = min(LEVELS - 1, int(tested[1] * LEVELS))
