@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.common import stored
+from shelfcast.llm.common import settled
 from shelfcast.llm.quality_rules import keep_good_documents
 from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.llm.simhash_dedup import keep_one_of_each_group
@@ -48,8 +48,15 @@ STAGES = [("quality rules", quality), ("near duplicates", near_duplicates), ("re
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, writing and rereading each one's result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the documents in ``sf_dir``, writing and rereading each one's result.
+
+    Null texts count as empty, an empty table gives an empty result, and of repeated rows one stays. Each
+    stage's own tables are deleted once its result is written, and that result once the next one is.
+    """
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return settled(spark, lambda: stage(spark, after(earlier), sf_dir), name.replace(" ", "-"))
+
+    return STAGES[-1][1](spark, after(STAGES[:-1]), sf_dir)
