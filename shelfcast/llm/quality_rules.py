@@ -208,7 +208,10 @@ def judge_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"), id_
 
 
 def keep_good_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"), text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged, with all their columns."""
+    """The rows of ``docs`` that pass, unchanged, with all their columns.
+
+    Null and empty texts fail; repeated rows are judged alike.
+    """
     rows = docs.select(F.struct("*").alias("row"), *by, statistics_of(docs[text_col]).alias("stats"))
     clouds = fit_clouds(stored(rows.select(*by, "stats"), "text-statistics"), by)
     return judged(rows, clouds, by).where("kept").select("row.*")

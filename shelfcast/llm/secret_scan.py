@@ -188,7 +188,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with each secret in ``text_col`` replaced by ``mark``; null texts stay null."""
+    """``docs`` with each secret in ``text_col`` replaced by ``mark``; null texts and repeated rows stay."""
     limits = _fit(docs, text_col)
 
     def redacted(text: str | None) -> str | None:

@@ -219,7 +219,8 @@ def keep_distinct_passages(docs: DataFrame, window: int = 35, id_col: str = "doc
                            text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; a text of which nothing is left goes.
 
-    ``n_chars``, if there is one, is brought up to date where a text has changed.
+    ``n_chars``, if there is one, is brought up to date where a text has changed. Null and empty texts
+    stay as they are. Repeated rows are copies of each other and lose what they share.
     """
     done = remove_repeated_passages(docs, window, id_col, text_col)
     changed = F.col("n_removed") > 0
