@@ -17,7 +17,7 @@ import re
 from collections import Counter, defaultdict
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,8 +209,11 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known kinds, their digest and all spans."""
     found = find_secrets(read_table(spark, base_dir, "documents"))
-    of_kind = {kind: F.filter("spans", lambda s, k=kind: s.startswith(f"{k}:")) for kind in KINDS}
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda s: s.startswith(f"{kind}:"))
+
     known = F.filter("spans", lambda s: ~s.startswith("random:"))
-    return found.select("doc_id", *[F.size(of_kind[k]).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
+    return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
                         F.sha2(F.array_join(known, ","), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))

@@ -93,6 +93,15 @@ def test_known_secrets_equal_plain_patterns(docs):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_document_secrets_are_counted_by_kind(spark, tmp_path):
+    # credentials made up for this test
+    texts = ["token=abcdefgh12 secret: hunter22hunter", "AKIA" + "Q7" * 8, "x" + "0f" * 20 + " password=" + "0f" * 16, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in secret_scan.document_secrets(spark, str(tmp_path)).collect()}
+    assert [tuple(got[i][1:4]) for i in range(4)] == [(2, 0, 0), (0, 1, 0), (1, 0, 2), (0, 0, 0)]
+    assert got[0].base_sha256 == hashlib.sha256(b"assign:0:16,assign:17:39").hexdigest()
+
+
 def test_random_strings_are_found_and_words_are_not(spark):
     rng = random.Random(9)
     letters = secret_scan.ALPHABETS["base62"]
