@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_int_date, sundays_between, week_start
 from shelfcast.functions.metrics import metric_aggs
 from shelfcast.operators import features as feat
+from shelfcast.operators import pos
 from shelfcast.operators.baselines import baseline_forecasts
 from shelfcast.operators.models import label_codes
 from shelfcast.operators.ordering import exact_quantiles, global_rank
@@ -152,3 +153,13 @@ def test_label_codes_follow_text_order(spark):
     df = spark.createDataFrame([("2",), ("10",), ("1",), (None,), ("a",), ("A ",)], "c string")
     got = {r.value: r.code for r in label_codes(df, ["c"]).collect()}
     assert got == {"1": 0, "10": 1, "2": 2, "A ": 3, "None": 4, "a": 5}
+
+
+def test_more_lines_take_more_tasks_and_copies_of_a_line_share_one(spark):
+    # made-up deliveries: every line comes twice
+    lines = spark.range(6000).selectExpr("concat('f', id % 7) as FILENAME", "id % 3000 div 7 as ROWNUMBER")
+    held = [pos.dealt_by_line(lines.where(F.col("ROWNUMBER") < rows), lines_per_task=100).select(
+        "*", F.spark_partition_id().alias("task")) for rows in (100, 400)]
+    tasks = [h.select("task").distinct().count() for h in held]
+    assert tasks[0] > 10 and tasks[1] > 3 * tasks[0]
+    assert held[1].groupBy("FILENAME", "ROWNUMBER").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
