@@ -41,7 +41,8 @@ def pulls_by_descent(overlaps: DataFrame, gaps: DataFrame, steps: int, tolerance
     """Solve the system by conjugate gradients on distributed tables, all steps side by side.
 
     A round is one join of the overlaps with the current direction and one sum per group. Only a few
-    numbers per step reach the driver. It ends when no step's error, weighted by the system's diagonal,
+    numbers per step reach the driver: the joins are merges, as a broadcast would pass all groups through
+    it in every round. It ends when no step's error, weighted by the system's diagonal,
     is above ``tolerance`` of what it was.
     """
     def each(formula) -> Column:
@@ -54,14 +55,14 @@ def pulls_by_descent(overlaps: DataFrame, gaps: DataFrame, steps: int, tolerance
         return F.array(*map(F.lit, values.tolist()))
 
     scale = overlaps.where(F.col("group") == F.col("other")).select("group", F.col("weight").alias("scale"))
-    state = materialize(gaps.join(scale, "group").select(
+    state = materialize(gaps.join(scale.hint("merge"), "group").select(
         "group", "scale", each(lambda k: F.lit(0.0)).alias("pull"), F.col("gap").alias("rest"),
         F.transform("gap", lambda g: g / F.col("scale")).alias("way")))
     error = first = totals(state, "rest", "way")
     while (error > tolerance**2 * first).any():
-        felt = (overlaps.join(state.select(F.col("group").alias("other"), "way"), "other").groupBy("group")
+        felt = (overlaps.join(state.select(F.col("group").alias("other"), "way").hint("merge"), "other").groupBy("group")
                 .agg(summed(steps, lambda k: F.col("weight") * F.col("way")[k]).alias("felt")))
-        state = materialize(state.join(felt, "group"))
+        state = materialize(state.join(felt.hint("merge"), "group"))
         curve = totals(state, "way", "felt")
         stride = known(np.divide(error, curve, out=np.zeros(steps), where=curve > 0))
         state = state.select("group", "scale", "way", each(lambda k: F.col("pull")[k] + stride[k] * F.col("way")[k]).alias("pull"),

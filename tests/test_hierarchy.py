@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import reconcile as rec
 from shelfcast.operators.reconcile import reconcile
 from shelfcast.plans.hierarchy import COLUMNS, coherent_forecasts
 from tests.conftest import data_dir
@@ -74,6 +75,25 @@ def test_descent_on_the_cluster_equals_a_dense_solution(spark):
         assert {r.group: pytest.approx(r.prediction) for r in totals.collect()} == dict(zip(groups, expected[13:].tolist()))
 
 
+def test_rounds_of_the_descent_pass_no_table_through_the_driver(spark, monkeypatch):
+    plans, plain = [], rec.materialize
+
+    def recorded(df):
+        df.collect()  # the plan is final once it has run
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df)
+
+    monkeypatch.setattr(rec, "materialize", recorded)
+    names = ["a", "b", "c"]
+    overlaps = spark.createDataFrame([(a, b, 3.0 + i if a == b else 1.0) for i, a in enumerate(names) for b in names],
+                                     "group string, other string, weight double")
+    gaps = spark.createDataFrame([(a, [float(i), 1.0]) for i, a in enumerate(names)], "group string, gap array<double>")
+    pulls = {r.group: r.pull for r in rec.pulls_by_descent(overlaps, gaps, 2).collect()}
+    matrix = np.ones((3, 3)) + np.diag([2.0, 3.0, 4.0])
+    np.testing.assert_allclose([pulls[a] for a in names], np.linalg.solve(matrix, [[0, 1], [1, 1], [2, 1]]), atol=1e-9)
+    assert len(plans) > 2 and all("Join" in p and "Broadcast" not in p for p in plans)
+
+
 def test_a_short_history_is_an_error(spark, tmp_path):
     weeks = spark.read.parquet(f"{data_dir('sf0.001')}/object_weeks.parquet")
     weeks.where(F.col("date") < "2022-03-28").write.parquet(str(tmp_path / "object_weeks.parquet"))
