@@ -178,12 +178,19 @@ def _quantile_split_fit(spark: SparkSession, rows: DataFrame, regressor=None, pa
 
 def gbt_quantile_split(spark: SparkSession, base_dir: str, regressor=None, params: dict | None = None,
                        name: str = "gbt", partitions: int = PARTITIONS) -> PooledForecast:
-    """Fit on grid rows up to the 0.8 row-quantile date; score every later row."""
+    """Fit on grid rows up to the 0.8 row-quantile date; score every later row.
+
+    The features are written first, as the cutoff, the codes, the fit and the scoring all read them.
+    """
     enable_checkpoints(spark)
+
+    def fitted() -> PooledForecast:
+        rows = write_parquet(feature_rows(spark, base_dir), work_path(spark, "quantile_split_features"))
+        return _quantile_split_fit(spark, rows, regressor, params, name, partitions)
+
     if regressor is not None:
-        return _quantile_split_fit(spark, feature_rows(spark, base_dir), regressor, params, name, partitions)
-    return _memo(spark, base_dir, f"quantile-{name}-{partitions}", params,
-                 lambda: _quantile_split_fit(spark, feature_rows(spark, base_dir), None, params, name, partitions))
+        return fitted()
+    return _memo(spark, base_dir, f"quantile-{name}-{partitions}", params, fitted)
 
 
 def gbt_quantile_split_forecast(spark: SparkSession, base_dir: str, params: dict | None = None,

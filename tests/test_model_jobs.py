@@ -108,6 +108,13 @@ def _write_panel(spark, folder, units):
     return monday + dt.timedelta(weeks=89)
 
 
+def test_quantile_split_reads_written_features(spark, tmp_path):
+    _write_panel(spark, str(tmp_path), lambda s, w: 10.0 + 20 * s + 15 * (w % 2))
+    rows = models.gbt_quantile_split(spark, str(tmp_path), params={"maxIter": 1}).rows
+    assert rows.inputFiles() and not any("object_weeks" in f for f in rows.inputFiles())
+    assert rows.count() == 3 * 18
+
+
 def test_future_forecast_continues_constant_sales_and_skips_series_without_any(spark, tmp_path):
     last = _write_panel(spark, str(tmp_path), lambda s, w: None if s == 2 else 40.0)
     out = str(tmp_path / "out")
