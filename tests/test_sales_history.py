@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.baskets import baskets, frequent_groups
+from shelfcast.operators.baskets import baskets, frequent_groups, paired_items
 from shelfcast.operators.harmonize import CATEGORY_FEED
 from shelfcast.operators.history import daily_history, judged_rows
 from shelfcast.plans.feeds import clean_sales_history, items_bought_together
@@ -59,6 +59,13 @@ def test_item_groups_equal_a_plain_count(spark, support):
         assert len(group) == 2 or all(part in got for part in combinations(group, len(group) - 1))
 
 
+def test_only_items_of_frequent_pairs_reach_the_search(spark):
+    found = spark.createDataFrame([(0, [1, 2, 3]), (1, [1, 2]), (2, [1, 3, 4]), (3, [4]), (4, [2, 4])], "basket long, items array<long>")
+    alone = spark.createDataFrame([(i, i) for i in (1, 2, 3, 4)], "item long, number int")
+    kept = paired_items(found, alone, 2).collect()
+    assert sorted(sorted(r.numbers) for r in kept) == [[1, 2], [1, 2, 3], [1, 3]]
+
+
 def test_no_baskets_give_no_groups(spark):
     assert frequent_groups(baskets(spark.createDataFrame([], StructType(POS_LINES.fields)))).collect() == []
 
