@@ -70,8 +70,11 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         stored = _stored_lines(spark, p["lines"], days)
         new = valid if stored is None else valid.join(stored.select(*LINE_ID, "day"),
                                                        [*LINE_ID, "day"], "left_anti")
+        # a month's lines are brought together, or each task would leave a small file in every month;
+        # Spark splits the months that are large
         (new.withColumn("batch_id", F.lit(int(batch_id)))
          .withColumn("month", F.trunc("day", "month"))
+         .hint("rebalance", F.col("month"))
          .write.mode("append").partitionBy("month").parquet(p["lines"]))
         # from all valid lines, not only new ones: after a stop the lines may be stored already
         touched = valid.select(F.col("STORENUMBER").alias("_store"), F.col("day").alias("_day")).distinct()

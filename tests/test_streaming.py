@@ -134,6 +134,15 @@ def test_replayed_pos_batches_change_nothing(spark):
     assert sorted(map(str, pos_daily.result(spark, root).collect())) == first and len(first) == 3
 
 
+def test_a_pos_batch_leaves_one_file_a_month(spark, tmp_path):
+    # made-up lines of 200 sales in January and February
+    rows = [(*_pos_rows()[0][:9], "f_20240229.csv", Decimal(20240229), Decimal(i)) for i in range(200)]
+    rows = [(Decimal(20240101 + 100 * (i % 2)), f"T{i}", *r[2:]) for i, r in enumerate(rows)]
+    pos_daily.merge_batch(spark.createDataFrame(rows, POS_LINES), 0, str(tmp_path))
+    assert len(list((tmp_path / "lines").glob("month=*/*.parquet"))) == 2
+    assert [r.lines for r in pos_daily.result(spark, str(tmp_path)).collect()] == [100, 100]
+
+
 def test_category_rows_count_however_late_and_once_when_replayed(spark):
     root = tempfile.mkdtemp(prefix="cat-late-")
     feed = lambda day, units: spark.createDataFrame(
