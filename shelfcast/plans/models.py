@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from shelfcast.operators.models import (CATEGORICAL, GBT_DEFAULTS, PooledModel,
 from shelfcast.operators.panel import DATE, SERIES_KEYS, TARGET
 from shelfcast.operators.splits import before_cutoff, latest_dates_start, numbered_dates, quantile_cutoff
 from shelfcast.operators.splits import backtest_folds as folds_of
+from shelfcast.operators.trees import HistogramForest
 from shelfcast.plans.common import grid, object_weeks, panel, panel_dates
 from shelfcast.plans.forecasting import holdout_forecasts
 from shelfcast.session import enable_checkpoints, materialize, work_path
@@ -201,13 +201,12 @@ def gbt_quantile_split_forecast(spark: SparkSession, base_dir: str, params: dict
 
 def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
                         params: dict | None = None, name: str | None = None,
-                        partitions: int = PARTITIONS) -> DataFrame:
+                        partitions: int = 3 * PARTITIONS) -> DataFrame:
     """The pooled forecast with a caller-chosen Spark ML regressor (default: a random forest)."""
     if regressor is None:
-        # all trees of a forest grow together; maxMemoryInMB bounds the split
-        # statistics each task holds per pass, so memory does not grow with the tree count
-        regressor = RandomForestRegressor(numTrees=300, maxDepth=6, subsamplingRate=0.8,
-                                          featureSubsetStrategy="0.8", seed=42, maxMemoryInMB=64)
+        # the trees of a forest don't depend on each other, so ten at a time grow in one pass over the rows
+        regressor = HistogramForest(numTrees=300, maxDepth=6, subsamplingRate=0.8,
+                                    featureSubsetStrategy="0.8", seed=42)
         name = name or "random_forest"
     name = name or type(regressor).__name__
     res = gbt_quantile_split(spark, base_dir, regressor, params, name, partitions)
