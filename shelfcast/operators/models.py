@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import running_positions
+from shelfcast.operators.trees import HistogramBoosting
 
 CATEGORICAL = ("retailer_id", "object_id", "category", "brand", "region")
 
@@ -92,21 +92,17 @@ def with_codes(rows: DataFrame, codes: DataFrame, cols: Sequence[str] = CATEGORI
 
 def fit_pooled(train: DataFrame, features: Sequence[str], label: str, order: Sequence[str],
                regressor=None, params: dict | None = None, name: str = "gbt",
-               partitions: int = 8, checkpoint_interval: int = 10) -> PooledModel:
+               partitions: int = 8) -> PooledModel:
     """Fit one regressor on all series' rows.
 
-    ``regressor`` defaults to ``GBTRegressor`` with :data:`GBT_DEFAULTS`; ``params`` replace
+    ``regressor`` defaults to ``HistogramBoosting`` with :data:`GBT_DEFAULTS`; ``params`` replace
     defaults. Tree ensembles draw their samples per partition, so the rows are dealt to
     ``partitions`` by ``order``, columns that identify a row, and sorted by them: the same rows
     and settings give the same model on any cluster. Use more partitions for more rows.
     """
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")]
     if regressor is None:
-        settings = dict(GBT_DEFAULTS)
-        settings.update(params or {})
-        if train.sparkSession.sparkContext.getCheckpointDir():
-            settings.setdefault("checkpointInterval", checkpoint_interval)
-        regressor = GBTRegressor(**settings)
+        regressor = HistogramBoosting(**GBT_DEFAULTS | (params or {}))
     elif params:
         regressor = regressor.copy().setParams(**params)
     regressor = regressor.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_raw")

@@ -1,11 +1,14 @@
-"""A forest of regression trees fitted over histograms of binned features.
+"""Forests and boosted ensembles of regression trees, fitted over histograms of binned features.
 
 Every feature is cut into at most ``maxBins`` bins once. The binned rows stay distributed, one
-byte a value, in blocks of :data:`BLOCK` rows. Ten trees at a time grow level by level: each task adds up the
-rows and targets of its blocks by node, feature and bin, and the driver chooses the splits from
+byte a value, in blocks of :data:`BLOCK` rows. Several trees grow at a time, by a level in each pass over the rows:
+each task adds up the rows and targets of its blocks by node, feature and bin, and the driver chooses the splits from
 these sums. They don't grow with the rows. Only the smaller child of a split is summed; its sibling is the rest
 of their parent.
 
+The trees of a forest start together. Boosted trees start one a pass, each on what the trees finished by then leave
+unexplained, so a pass serves the first level of one tree, the second of the one before, and so on.
+
 Targets are rounded to whole steps, so that sums are exact in any order, and the same rows in the same
 partitions give the same trees on any cluster.
 """
@@ -40,6 +43,12 @@ POINTS = 129
 # Partial sums that the driver adds up itself; more are added up by tasks first
 DIRECT = 64
 NEVER = 255
+# Levels with so few nodes that comparing all rows for each node is faster than looking up each row's feature
+MASKED = 4
+# Finished boosted trees after which the rows' targets are written anew
+RENEW = 8
+# Boosted trees in growth don't see each other. Their steps may add up to this much, so that they don't overshoot.
+UNSEEN = 0.4
 
 
 @dataclass
@@ -59,13 +68,19 @@ class Tree:
         at = np.zeros(bins.shape[1], np.uint8 if depth <= 8 else np.uint16)
         # plain integers, as comparing bytes with numpy's would widen them
         feature, cut = self.feature.tolist(), self.cut.tolist()
-        for level in range(depth):
+        for level in range(min(depth, MASKED)):
             right = np.zeros(len(at), bool)
             for node in range(1 << level):
                 i = (1 << level) - 1 + node
                 if cut[i] != NEVER:
                     right |= (at == node) & (bins[feature[i]] > cut[i])
             at = at * 2 + right
+        if depth > MASKED:
+            flat, row = bins.reshape(-1), np.arange(len(at))
+            first, cuts = self.feature * len(at), self.cut.astype(np.uint8)
+        for level in range(MASKED, depth):
+            nodes = slice((1 << level) - 1, (2 << level) - 1)
+            at = at * 2 + (flat.take(first[nodes].take(at) + row) > cuts[nodes].take(at))
         return at
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -134,36 +149,73 @@ def _block(row, features: int) -> tuple:
 
 @dataclass
 class _Growing:
-    """A tree in growth with its number and the nodes to sum up next."""
+    """A tree in growth: its number, its level, the nodes to sum up next and the finished trees that it builds on."""
 
     number: int
     tree: Tree
     summed: np.ndarray
-
-
-def _sums(blocks: Iterator[tuple], growing: list[_Growing], level: int, unit: float,
+    level: int
+    after: int
+
+
+def _weights(binned: np.ndarray, pairs: np.ndarray, rows: np.ndarray, slot: np.ndarray, weight: np.ndarray,
+             nodes: int, bins: int) -> np.ndarray:
+    """The weight of these rows by feature, node and bin."""
+    found = np.empty((len(binned), nodes, bins))
+    if nodes * bins * bins > 2 * len(rows):
+        first = slot * bins
+        for i, own in enumerate(binned):
+            found[i] = np.bincount(first + own.take(rows), weight, nodes * bins).reshape(nodes, bins)
+        return found
+    # enough rows to count by two features at once, which takes half the time
+    first = slot * (bins * bins)
+    for i, own in enumerate(pairs):
+        both = np.bincount(first + own.take(rows), weight, nodes * bins * bins).reshape(nodes, bins, bins)
+        found[2 * i] = both.sum(axis=2)
+        if 2 * i + 1 < len(found):
+            found[2 * i + 1] = both.sum(axis=1)
+    return found
+
+
+def _sums(blocks: Iterator[tuple], growing: list[_Growing], done: list[Tree], unit: float,
           features: int, bins: int, rate: float, seed: int) -> Iterator[list[np.ndarray]]:
-    """Rows and targets of all blocks by tree, feature, node to sum up and bin."""
+    """Rows and targets of all blocks by tree, feature, node to sum up and bin.
+
+    A tree's targets are what the first ``after`` trees of ``done`` leave of the blocks' targets.
+    """
     found = [np.zeros((2, features, len(g.summed), bins), np.int64) for g in growing]
     for key, binned, target in blocks:
-        packed = ONE + np.clip(np.rint(target / unit), -MOST, MOST)
+        pairs = binned[::2].astype(np.uint16) * np.uint16(bins)
+        pairs[:features // 2] += binned[1::2]
+        packed = {}
+        for seen in range(max(g.after for g in growing) + 1):
+            if seen:
+                target = target - done[seen - 1].predict(binned)
+            if any(g.after == seen for g in growing):
+                packed[seen] = ONE + np.clip(np.rint(target / unit), -MOST, MOST)
         for g, total in zip(growing, found):
-            slots = np.full(1 << level, -1)
+            slots = np.full(1 << g.level, -1)
             slots[g.summed] = np.arange(len(g.summed))
-            slot = slots[g.tree.position(binned, level)]
+            slot = slots.take(g.tree.position(binned, g.level))
+            used = slot >= 0
             if rate < 1:
-                drawn = np.random.default_rng([seed, g.number, key]).random(len(slot), np.float32)
-                slot[drawn >= rate] = -1
-            rows = np.flatnonzero(slot >= 0)
-            first, weight = slot[rows] * bins, packed[rows]
-            for i, own in enumerate(binned):
-                both = np.bincount(first + own.take(rows), weight, len(g.summed) * bins)
-                count = np.rint(both / ONE)
-                total[0, i] += count.astype(np.int64).reshape(-1, bins)
-                total[1, i] += (both - count * ONE).astype(np.int64).reshape(-1, bins)
+                used &= np.random.default_rng([seed, g.number, key]).random(len(slot), np.float32) < rate
+            rows = np.flatnonzero(used)
+            both = _weights(binned, pairs, rows, slot.take(rows), packed[g.after].take(rows), len(g.summed), bins)
+            count = np.rint(both / ONE)
+            total[0] += count.astype(np.int64)
+            total[1] += (both - count * ONE).astype(np.int64)
     yield found
 
 
+def _unexplained(blocks: Iterator[tuple], done: list[Tree]) -> Iterator[tuple]:
+    """The blocks with what these trees leave of their targets."""
+    for key, binned, target in blocks:
+        for tree in done:
+            target = target - tree.predict(binned)
+        yield key, binned, target
+
+
 def _added(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
     return [x + y for x, y in zip(a, b)]
 
@@ -188,14 +240,9 @@ def _best_splits(sums: np.ndarray, least_rows: int, usable: np.ndarray) -> tuple
     return feature, cut, gain[at, feature, cut], left[:, feature, at, cut], every[:, 0, :, 0]
 
 
-class HistogramForest(Predictor, DefaultParamsReadable, DefaultParamsWritable):
-    """Regression trees with squared error, grown independently and averaged.
+class _HistogramTrees(Predictor, DefaultParamsReadable, DefaultParamsWritable):
+    """What forests and boosted trees share: binning the rows and growing trees by a level a pass."""
 
-    Each tree sees its own ``subsamplingRate`` of the rows, without replacement, and each node
-    ``featureSubsetStrategy`` of the features, both shares. Parameters are named as in ``RandomForestRegressor``.
-    """
-
-    numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
     maxDepth = Param(Params._dummy(), "maxDepth", "levels of splits, 1 to 15", TypeConverters.toInt)
     maxBins = Param(Params._dummy(), "maxBins", "most bins a feature, 2 to 255", TypeConverters.toInt)
     subsamplingRate = Param(Params._dummy(), "subsamplingRate", "share of rows a tree", TypeConverters.toFloat)
@@ -203,17 +250,17 @@ class HistogramForest(Predictor, DefaultParamsReadable, DefaultParamsWritable):
                                   TypeConverters.toString)
     minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "fewest rows a node", TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed of both samples", TypeConverters.toInt)
-    treesAtOnce = Param(Params._dummy(), "treesAtOnce", "trees grown together", TypeConverters.toInt)
+    treesAtOnce = Param(Params._dummy(), "treesAtOnce", "most trees grown together", TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, **params):
         super().__init__()
-        self._setDefault(numTrees=20, maxDepth=5, maxBins=32, subsamplingRate=1.0, featureSubsetStrategy="1.0",
-                         minInstancesPerNode=1, seed=42, treesAtOnce=10)
+        self._setDefault(maxDepth=5, maxBins=32, subsamplingRate=1.0, featureSubsetStrategy="1.0",
+                         minInstancesPerNode=1, seed=42, **self._own_defaults)
         self.setParams(**self._input_kwargs)
 
     @keyword_only
-    def setParams(self, **params) -> HistogramForest:
+    def setParams(self, **params) -> _HistogramTrees:
         return self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> HistogramForestModel:
@@ -230,7 +277,7 @@ class HistogramForest(Predictor, DefaultParamsReadable, DefaultParamsWritable):
         weights = np.concatenate([np.full(len(p), s["rows"] / len(p)) for s, p in zip(seen, points)])
         points = np.concatenate(points)
         cuts = [_cuts(points[:, i], weights, setting["maxBins"]) for i in range(features)]
-        unit = max(s["largest"] for s in seen) / MOST or 1.0
+        largest = max(s["largest"] for s in seen)
 
         blocks = (rows.mapInArrow(partial(_binned_blocks, cuts=cuts), "bins binary, target binary")
                   .rdd.map(partial(_block, features=features)))
@@ -241,55 +288,135 @@ class HistogramForest(Predictor, DefaultParamsReadable, DefaultParamsWritable):
             # every task carries the steps that led here, so jobs are faster without them
             blocks.checkpoint()
         gains = np.zeros(features)
+        trees = self._ensemble(blocks, setting, largest, gains)
+        model = HistogramForestModel()
+        model._set(cuts=[c.tolist() for c in cuts], gains=gains.tolist(),
+                   trees=[[t.feature.tolist(), t.cut.tolist(), t.values.tolist()] for t in trees])
+        return self._copyValues(model)
+
+
+def _started(number: int, setting: dict, features: int, after: int = 0) -> tuple[_Growing, np.ndarray]:
+    """A tree that is still one node, and its sums, which are empty."""
+    nodes = (1 << setting["maxDepth"]) - 1
+    tree = Tree(np.zeros(nodes, int), np.full(nodes, NEVER), np.zeros(1))
+    return (_Growing(number, tree, np.zeros(1, int), 0, after),
+            np.zeros((2, features, 1, setting["maxBins"]), np.int64))
+
+
+def _grow(blocks: RDD, growing: list[tuple[_Growing, np.ndarray]], done: list[Tree], setting: dict, unit: float,
+          gains: np.ndarray) -> list[tuple[_Growing, np.ndarray]]:
+    """Grow these trees by a level each, in one pass over the rows."""
+    features = len(gains)
+    parts = blocks.mapPartitions(partial(
+        _sums, growing=[g for g, _ in growing], done=done, unit=unit, features=features, bins=setting["maxBins"],
+        rate=setting["subsamplingRate"], seed=setting["seed"]))
+    found = (parts.treeReduce if parts.getNumPartitions() > DIRECT else parts.reduce)(_added)
+    return [(g, _split(g, sums, own, setting, unit, gains)) for (g, sums), own in zip(growing, found)]
+
+
+def _split(g: _Growing, sums: np.ndarray, found: np.ndarray, setting: dict, unit: float,
+           gains: np.ndarray) -> np.ndarray:
+    """Split the tree's lowest nodes where that helps, and return what is known of the sums below."""
+    features, level = len(gains), g.level
+    used = max(1, math.ceil(float(setting["featureSubsetStrategy"]) * features))
+    if level:
+        sums[:, :, g.summed ^ 1] -= found
+    sums[:, :, g.summed] = found
+    usable = np.random.default_rng([setting["seed"], g.number, level]).random((1 << level, features)).argsort() < used
+    feature, cut, gain, left, every = _best_splits(sums, setting["minInstancesPerNode"], usable)
+    if not level:
+        g.tree.values = every[1] / np.maximum(every[0], 1) * unit
+    split = np.flatnonzero(gain > 0)
+    here = (1 << level) - 1 + split
+    g.tree.feature[here], g.tree.cut[here] = feature[split], cut[split]
+    np.add.at(gains, feature[split], gain[split])
+    values = np.repeat(g.tree.values, 2)
+    right = every - left
+    values[2 * split] = left[1, split] / left[0, split] * unit
+    values[2 * split + 1] = right[1, split] / right[0, split] * unit
+    g.tree.values = values
+    # the smaller child is summed next; its sibling starts as the parent
+    g.summed = 2 * split + (right[0, split] < left[0, split])
+    g.level += 1
+    below = np.zeros((2, features, 2 << level, setting["maxBins"]), np.int64)
+    below[:, :, g.summed ^ 1] = sums[:, :, split]
+    return below
+
+
+class HistogramForest(_HistogramTrees):
+    """Regression trees with squared error, grown independently and averaged.
+
+    Each tree sees its own ``subsamplingRate`` of the rows, without replacement, and each node
+    ``featureSubsetStrategy`` of the features, both shares. Parameters are named as in ``RandomForestRegressor``.
+    """
+
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
+    _own_defaults = {"numTrees": 20, "treesAtOnce": 10}
+
+    @staticmethod
+    def _ensemble(blocks: RDD, setting: dict, largest: float, gains: np.ndarray) -> list[Tree]:
         count, trees = setting["numTrees"], []
         try:
             for start in range(0, count, setting["treesAtOnce"]):
                 numbers = range(start, min(count, start + setting["treesAtOnce"]))
-                trees += self._grow(blocks, numbers, setting, unit, gains)
+                growing = [_started(n, setting, len(gains)) for n in numbers]
+                for _ in range(setting["maxDepth"]):
+                    growing = _grow(blocks, growing, [], setting, largest / MOST or 1.0, gains)
+                trees += [g.tree for g, _ in growing]
         finally:
             blocks.unpersist()
-        model = HistogramForestModel()
-        model._set(cuts=[c.tolist() for c in cuts], gains=gains.tolist(),
-                   trees=[[t.feature.tolist(), t.cut.tolist(), (t.values / count).tolist()] for t in trees])
-        return self._copyValues(model)
+        for tree in trees:
+            tree.values = tree.values / count
+        return trees
+
+
+class HistogramBoosting(_HistogramTrees):
+    """Regression trees with squared error, each grown on what earlier ones leave unexplained, and added up.
+
+    The first tree counts in full and the others by ``stepSize``. Rows and features are drawn as in
+    :class:`HistogramForest`; parameters are named as in ``GBTRegressor``. A tree starts in every pass while fewer than
+    ``treesAtOnce`` are in growth, and it builds on all trees finished by then. With 1 it builds on every earlier tree,
+    at ``maxDepth`` passes a tree instead of one. Larger steps let fewer trees grow together.
+    """
+
+    maxIter = Param(Params._dummy(), "maxIter", "number of trees", TypeConverters.toInt)
+    stepSize = Param(Params._dummy(), "stepSize", "share of each later tree that counts", TypeConverters.toFloat)
+    _own_defaults = {"maxIter": 20, "stepSize": 0.1, "treesAtOnce": 6}
 
     @staticmethod
-    def _grow(blocks: RDD, numbers, setting: dict, unit: float, gains: np.ndarray) -> list[Tree]:
-        """Grow the trees with these numbers together, one job a level."""
-        depth, bins, seed = setting["maxDepth"], setting["maxBins"], setting["seed"]
-        features = len(gains)
-        used = max(1, math.ceil(float(setting["featureSubsetStrategy"]) * features))
-        growing = [_Growing(n, Tree(np.zeros((1 << depth) - 1, int), np.full((1 << depth) - 1, NEVER), np.zeros(1)),
-                            np.zeros(1, int)) for n in numbers]
-        sums = [np.zeros((2, features, 1, bins), np.int64) for _ in growing]
-        for level in range(depth):
-            parts = blocks.mapPartitions(partial(
-                _sums, growing=growing, level=level, unit=unit, features=features, bins=bins,
-                rate=setting["subsamplingRate"], seed=seed))
-            found = (parts.treeReduce if parts.getNumPartitions() > DIRECT else parts.reduce)(_added)
-            for i, g in enumerate(growing):
-                if level:
-                    sums[i][:, :, g.summed ^ 1] -= found[i]
-                sums[i][:, :, g.summed] = found[i]
-                usable = np.random.default_rng([seed, g.number, level]).random((1 << level, features)).argsort() < used
-                feature, cut, gain, left, every = _best_splits(sums[i], setting["minInstancesPerNode"], usable)
-                if not level:
-                    g.tree.values = every[1] / np.maximum(every[0], 1) * unit
-                split = np.flatnonzero(gain > 0)
-                here = (1 << level) - 1 + split
-                g.tree.feature[here], g.tree.cut[here] = feature[split], cut[split]
-                np.add.at(gains, feature[split], gain[split])
-                values = np.repeat(g.tree.values, 2)
-                right = every - left
-                values[2 * split] = left[1, split] / left[0, split] * unit
-                values[2 * split + 1] = right[1, split] / right[0, split] * unit
-                g.tree.values = values
-                # the smaller child is summed next; its sibling starts as the parent
-                g.summed = 2 * split + (right[0, split] < left[0, split])
-                below = np.zeros((2, features, 2 << level, bins), np.int64)
-                below[:, :, g.summed ^ 1] = sums[i][:, :, split]
-                sums[i] = below
-        return [g.tree for g in growing]
+    def _ensemble(blocks: RDD, setting: dict, largest: float, gains: np.ndarray) -> list[Tree]:
+        count, step = setting["maxIter"], setting["stepSize"]
+        together = max(1, min(setting["treesAtOnce"], math.floor(UNSEEN / step + 1e-9)))
+        # what is left of a target can be larger than the target
+        unit = 2 * largest / MOST or 1.0
+        trees, growing, started, renewed = [], [], 0, 0
+        held = [blocks]
+        try:
+            while len(trees) < count:
+                # the others build on the first tree, which has most to explain
+                if started < count and len(growing) < together and (trees or not started):
+                    growing.append(_started(started, setting, len(gains), len(trees) - renewed))
+                    started += 1
+                growing = _grow(held[-1], growing, trees[renewed:], setting, unit, gains)
+                for old in held[:-1]:
+                    old.unpersist()
+                held = held[-1:]
+                for g, _ in growing:
+                    if g.level == setting["maxDepth"]:
+                        g.tree.values = g.tree.values * (step if g.number else 1.0)
+                        trees.append(g.tree)
+                growing = [(g, sums) for g, sums in growing if g.level < setting["maxDepth"]]
+                known = min((g.after for g, _ in growing), default=len(trees) - renewed)
+                if known >= RENEW:
+                    held.append(held[-1].mapPartitions(partial(_unexplained, done=trees[renewed:renewed + known]))
+                                .persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                    renewed += known
+                    for g, _ in growing:
+                        g.after -= known
+        finally:
+            for rows in held:
+                rows.unpersist()
+        return trees
 
 
 class HistogramForestModel(PredictionModel, DefaultParamsReadable, DefaultParamsWritable):

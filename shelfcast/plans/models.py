@@ -36,7 +36,7 @@ CANDIDATES = ({}, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})
 
 # Parts that a fit deals its rows to, and so its tasks. All model jobs take another number as
 # ``partitions``: more for more rows. The same number gives the same model on any cluster.
-PARTITIONS = 8
+PARTITIONS = 24
 
 # Fitted models by (session, inputs, job, parameters): several reports read
 # the same fitted model, and a fit is far costlier than scoring.
@@ -201,7 +201,7 @@ def gbt_quantile_split_forecast(spark: SparkSession, base_dir: str, params: dict
 
 def gbt_forecast_custom(spark: SparkSession, base_dir: str, regressor=None,
                         params: dict | None = None, name: str | None = None,
-                        partitions: int = 3 * PARTITIONS) -> DataFrame:
+                        partitions: int = PARTITIONS) -> DataFrame:
     """The pooled forecast with a caller-chosen Spark ML regressor (default: a random forest)."""
     if regressor is None:
         # the trees of a forest don't depend on each other, so ten at a time grow in one pass over the rows
@@ -243,7 +243,7 @@ def gbt_rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = 13,
     """Refit the pooled model on each expanding fold; one-step-ahead accuracy per fold.
 
     The fold table (``n_splits`` rows) is collected because each fold is a
-    separate model fit; every fit and score is a distributed Spark ML job,
+    separate model fit; every fit and score is distributed,
     and up to ``parallelism`` folds are fitted at once.
     """
     enable_checkpoints(spark)

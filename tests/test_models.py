@@ -71,3 +71,11 @@ def test_codes_cover_all_rows_and_any_number_of_values(spark):
     train, test = coded.where("date < '2024-01-22'"), coded.where("date >= '2024-01-22'")
     out = fit_pooled(train, ["object_id_code"], "units_sold", ORDER, params={"maxIter": 2}).predict(test)
     assert out.count() == test.count() and out.where("prediction IS NULL").count() == 0
+
+
+def test_a_further_boosted_tree_takes_one_pass_over_the_rows(spark, rows):
+    def jobs(count):
+        spark.sparkContext.setJobGroup(f"boosting-{count}", "")
+        fit_pooled(rows, feat.model_feature_columns(), "units_sold", ORDER, params={"maxIter": count})
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{count}"))
+    assert jobs(9) - jobs(4) == 5

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from shelfcast.operators import trees
-from shelfcast.operators.trees import HistogramForest, HistogramForestModel
+from shelfcast.operators.trees import HistogramBoosting, HistogramForest, HistogramForestModel
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,20 @@ def test_jobs_grow_with_levels_and_not_with_the_trees_of_a_forest(spark, rows):
         HistogramForest(numTrees=count, maxDepth=3).fit(rows)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{count}"))
     assert jobs(10) == jobs(1)
+
+
+def test_boosted_trees_learn_what_earlier_ones_leave(rows):
+    def worst(**settings):
+        return max(_errors(HistogramBoosting(maxDepth=1, stepSize=0.2, **settings).fit(rows), rows))
+    # one split can't tell four levels apart, so this takes several trees
+    assert worst(maxIter=1) > 4
+    assert worst(maxIter=60, treesAtOnce=1) < 0.1 and worst(maxIter=60) < 0.1
+
+
+def test_boosted_trees_do_not_depend_on_when_targets_are_renewed(rows, monkeypatch):
+    settings = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+    found = []
+    for after in (1, 3, 100):
+        monkeypatch.setattr(trees, "RENEW", after)
+        found.append(HistogramBoosting(**settings).fit(rows).getOrDefault("trees"))
+    assert len(found[0]) == 12 and found[0] == found[1] == found[2]
